@@ -16,13 +16,24 @@ from pyspark.sql import functions as F
 from orderflow import schemas
 from orderflow.functions import clean as C
 from orderflow.functions import json as J
+from orderflow.operators import billing as B
+from orderflow.operators import browse as BR
 from orderflow.operators import items as I
+from orderflow.operators import ledger as L
+from orderflow.operators import merge as MG
+from orderflow.operators import monitoring as M
 from orderflow.operators import orders as O
 from orderflow.operators import pages as P
 from orderflow.operators import sellers as S
+from orderflow.operators import tokens as TK
+from orderflow.plans import billing_sync as BS
+from orderflow.plans import ledger_sync as LS
 from orderflow.plans import order_sync as SYNC
+from orderflow.plans import token_sync as TS
 from orderflow.schemas import ARRIVAL
-from orderflow.session import AS_OF, prepare
+from orderflow.session import AS_OF, fresh_dir, prepare
+from orderflow.sources import csv_export as CSV
+from orderflow.sources import report_files as R
 from orderflow.sources.landed import Landed
 
 # Default cutoff of the incremental upsert jobs: runs that started on or after it
@@ -280,3 +291,291 @@ def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A label for every distinct landed search and detail response."""
     t = _tables(spark, data_dir)
     return P.triage(t.order_pages, t.order_details)
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def _normalized(t: Landed, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    return O.normalize(_elements(t), as_of)
+
+
+def landed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows landed more than once, identical in every column, per landed table."""
+    t = _tables(spark, data_dir)
+    names = ["order_pages", "order_details", "seller_profiles", "period_lists", "token_grants", "issued_keys"]
+    out = None
+    for name in names:
+        stats = M.duplicate_stats(name, getattr(t, name))
+        out = stats if out is None else out.unionByName(stats)
+    return out
+
+
+def unparsable_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses whose body is not one JSON document."""
+    t = _tables(spark, data_dir)
+    pages = t.order_pages
+    periods = t.period_lists
+    parts = [
+        M.unparsable("order_pages", pages, P.page_ref(pages), F.col("http_status")),
+        M.unparsable("order_details", t.order_details, F.col("order_id").cast("string"), F.col("http_status")),
+        M.unparsable("seller_profiles", t.seller_profiles, F.col("seller_ref")),
+        M.unparsable(
+            "period_lists", periods,
+            F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ["seller_id", "billing_group", "document_type"]]),
+        ),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def order_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders delivered more than once and how their status moved."""
+    return M.redeliveries(_normalized(_tables(spark, data_dir)))
+
+
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders where the last arrival keeps an older state than one already delivered."""
+    return M.stale_overwrites(_normalized(_tables(spark, data_dir)))
+
+
+def reject_summary(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Rejected orders and lines per seller and reason."""
+    t = _tables(spark, data_dir)
+    typed = O.typed(_elements(t), as_of)
+    order_rejects = typed.filter(F.col("reject_reason").isNotNull())
+    accepted = O.accepted(typed)
+    lines = I.search_lines(accepted).unionByName(I.backfill_lines(accepted, I.detail_latest(t.order_details)))
+    bad = lines.filter("bad_variation").select(*ARRIVAL).join(accepted.select(*ARRIVAL, "seller_id"), ARRIVAL)
+    return M.reject_summary(order_rejects, bad)
+
+
+def backfill_misses(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Accepted deliveries left with no lines, and why the backfill could not help."""
+    t = _tables(spark, data_dir)
+    accepted = _accepted(t, as_of)
+    details = I.detail_latest(t.order_details)
+    search = I.loadable(I.search_lines(accepted))
+    backfill = I.loadable(I.backfill_lines(accepted, details))
+    return M.backfill_misses(accepted, search, backfill, details, t.order_details)
+
+
+def detail_fetch_plan(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Detail lookups each run must make, and whether they landed."""
+    t = _tables(spark, data_dir)
+    return M.detail_fetch_plan(_accepted(t, as_of), t.order_pages, t.order_details)
+
+
+def order_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected search pages per slice and the offsets still missing."""
+    return M.page_plan(_tables(spark, data_dir).order_pages)
+
+
+def sync_run_status(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Pages, elements, accepted, rejected and the first failure of every run."""
+    t = _tables(spark, data_dir)
+    return M.run_status(t.order_pages, O.typed(_elements(t), as_of))
+
+
+def order_call_budget(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Remote calls each run needed: search pages plus detail lookups."""
+    t = _tables(spark, data_dir)
+    return M.call_budget(t.order_pages, _accepted(t, as_of))
+
+
+def search_window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's seven-day search window as the bound strings sent to the search."""
+    return M.window_bounds(_tables(spark, data_dir).order_pages)
+
+
+def order_volume_approx(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Approximate distinct orders per seller, exact deliveries."""
+    return M.volume_estimate(_normalized(_tables(spark, data_dir), as_of))
+
+
+def window_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-creation intervals no complete run covered, per seller."""
+    return M.coverage_gaps(_tables(spark, data_dir).order_pages)
+
+
+def orders_replay_runs(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """The orders table as merging one run at a time in run order would leave it.
+
+    Merging runs in order equals one merge of all arrivals collapsed in arrival
+    order, so this is a single set-based merge; each order's synced_at is the
+    as_of (latest page fetch) of the last run that delivered it."""
+    t = _tables(spark, data_dir)
+    run_as_of = t.order_pages.groupBy("run_id").agg(F.max("fetched_at").alias("_run_as_of"))
+    batch = SYNC.collapse_orders(_normalized(t, as_of))
+    batch = batch.join(run_as_of, batch["last_arrival"] == run_as_of["run_id"], "left").select(
+        *O.ORDER_ROW, F.col("_run_as_of").alias("synced_at")
+    )
+    return MG.merge(t.synced_orders, batch, keys=["order_id"], columns=schemas.ORDER_COLUMNS, keep=O.INSERT_ONLY)
+
+
+# ---------------------------------------------------------------- billing
+
+
+def billing_periods_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ranked row per billing-period element of every parsable period response."""
+    return B.unwrap(_tables(spark, data_dir).period_lists)
+
+
+def latest_billing_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest billing period per seller, group and document type, or the error."""
+    return B.latest_period(_tables(spark, data_dir).period_lists)
+
+
+def report_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format, byte count and canonical safe name of every landed report file."""
+    return R.manifest(_tables(spark, data_dir).report_files).select("path", "format", "bytes", "file_name")
+
+
+def report_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the landed CSV billing reports with their file path and line number."""
+    return R.csv_scan(_tables(spark, data_dir).report_files)
+
+
+def billing_report_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each chosen latest billing period already has a landed report file."""
+    t = _tables(spark, data_dir)
+    return BS.pending(t.period_lists, t.report_files)
+
+
+def billing_report_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the billing report job; returns the loaded CSV rows of the chosen periods."""
+    t = _tables(spark, data_dir)
+    out = BS.run(spark, t.period_lists, t.report_files)
+    return spark.read.parquet(out.rows)
+
+
+# ---------------------------------------------------------------- login keys
+
+
+def ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key ledger after appending the issued keys as hashes."""
+    t = _tables(spark, data_dir)
+    ledger, _ = L.append_keys(t.state_ledger, t.issued_keys)
+    return ledger
+
+
+def single_use_redemption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every login-key redemption attempt."""
+    t = _tables(spark, data_dir)
+    ledger, _ = L.append_keys(t.state_ledger, t.issued_keys)
+    return L.redeem(t.attempts, ledger)
+
+
+def _synced_ledger(t: Landed) -> DataFrame:
+    ledger, _ = L.append_keys(t.state_ledger, t.issued_keys)
+    return L.apply_redemptions(ledger, L.redeem(t.attempts, ledger))
+
+
+def state_ledger_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the key ledger job, writing the next ledger; returns it."""
+    t = _tables(spark, data_dir)
+    out = LS.run(spark, t.state_ledger, t.issued_keys, t.attempts)
+    return spark.read.schema(schemas.STATE_LEDGER).parquet(out.ledger)
+
+
+def retention_purge(
+    spark: SparkSession, data_dir: str, max_age_days: int = L.DEFAULT_MAX_AGE_DAYS, as_of: _dt.datetime = AS_OF
+) -> DataFrame:
+    """The synced key ledger without rows used or expired more than N days ago."""
+    return L.purge(_synced_ledger(_tables(spark, data_dir)), as_of, max_age_days)
+
+
+def retention_purge_count(
+    spark: SparkSession, data_dir: str, max_age_days: int = L.DEFAULT_MAX_AGE_DAYS, as_of: _dt.datetime = AS_OF
+) -> DataFrame:
+    """How many ledger rows the retention purge removes and keeps."""
+    return L.purge_count(_synced_ledger(_tables(spark, data_dir)), as_of, max_age_days)
+
+
+# ---------------------------------------------------------------- tokens
+
+
+def token_expiry_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid grants with the bundle-form expiry."""
+    return TK.bundle_expiry(_tables(spark, data_dir).token_grants)
+
+
+def token_expiry_service_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid grants with the login service's expiry."""
+    return TK.service_expiry(_tables(spark, data_dir).token_grants)
+
+
+def token_grant_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants that cannot be stored, with the reason."""
+    return TK.rejects(_tables(spark, data_dir).token_grants)
+
+
+def token_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants merged in the bundle form: first obtain time kept, revocation cleared."""
+    t = _tables(spark, data_dir)
+    return TK.upsert(t.token_ledger, TK.bundle_expiry(t.token_grants), clear_revocation=True)
+
+
+def token_ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants applied as refreshes of sellers already in the ledger."""
+    t = _tables(spark, data_dir)
+    return TK.upsert(t.token_ledger, TK.service_expiry(t.token_grants), clear_revocation=False, insert=False)
+
+
+def _next_token_ledger(t: Landed) -> DataFrame:
+    return TK.upsert(t.token_ledger, TK.service_expiry(t.token_grants), clear_revocation=False)
+
+
+def token_ledger_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the token ledger job, writing rejects and the next ledger; returns it."""
+    t = _tables(spark, data_dir)
+    out = TS.run(spark, t.token_ledger, t.token_grants)
+    return spark.read.schema(schemas.TOKEN_LEDGER).parquet(out.ledger)
+
+
+def token_freshness(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Every syncing seller's API access labelled valid, needs_refresh or not_connected."""
+    t = _tables(spark, data_dir)
+    return TK.freshness(t.order_pages.select("seller_id"), _next_token_ledger(t), as_of)
+
+
+# ---------------------------------------------------------------- browsing
+
+
+def _catalog(spark: SparkSession, data_dir: str) -> BR.TableCatalog:
+    prepare(spark)
+    return BR.TableCatalog(spark, {BR.DEFAULT_NAMESPACE: data_dir})
+
+
+def table_scan(spark: SparkSession, data_dir: str, namespace: str = BR.DEFAULT_NAMESPACE,
+               table: str = "synced_orders") -> DataFrame:
+    """Every row of one named stored table, after the name checks."""
+    return _catalog(spark, data_dir).scan(namespace, table)
+
+
+def table_page(spark: SparkSession, data_dir: str, table: str = "synced_orders", page: int = 1,
+               limit: int = BR.DEFAULT_LIMIT, namespace: str = BR.DEFAULT_NAMESPACE) -> DataFrame:
+    """One numbered page of a stored table in unique-key order."""
+    return _catalog(spark, data_dir).page(namespace, table, page, limit)
+
+
+def csv_export(spark: SparkSession, data_dir: str, table: str = "synced_orders",
+               namespace: str = BR.DEFAULT_NAMESPACE) -> DataFrame:
+    """Export a whole stored table as CSV files; returns the files read back as text."""
+    df = _catalog(spark, data_dir).scan(namespace, table)
+    folder = fresh_dir(spark, f"csv-export-{table}")
+    CSV.write_csv(df, folder)
+    return CSV.read_back(spark, folder, df.columns)
+
+
+def table_page_export(spark: SparkSession, data_dir: str, table: str = "synced_orders", page: int = 1,
+                      limit: int = BR.DEFAULT_LIMIT, namespace: str = BR.DEFAULT_NAMESPACE) -> DataFrame:
+    """Save one page of a table as '{namespace}.{table}.page{page}.csv'; returns its lines."""
+    df = _catalog(spark, data_dir).page(namespace, table, page, limit)
+    folder = fresh_dir(spark, f"page-export-{table}")
+    CSV.write_csv(df, folder, single_file=True)
+    name = f"{namespace}.{table}.page{page}.csv"
+    path = CSV.single_csv_file(spark, folder, name)
+    return CSV.file_lines(spark, path, name)
