@@ -35,6 +35,9 @@ from orderflow.session import AS_OF, fresh_dir, prepare
 from orderflow.sources import csv_export as CSV
 from orderflow.sources import report_files as R
 from orderflow.sources.landed import Landed
+from orderflow.streaming import ledger_streams as LST
+from orderflow.streaming import orders_stream as OS
+from orderflow.streaming import snapshots as SN
 
 # Default cutoff of the incremental upsert jobs: runs that started on or after it
 # form the batch.
@@ -579,3 +582,46 @@ def table_page_export(spark: SparkSession, data_dir: str, table: str = "synced_o
     name = f"{namespace}.{table}.page{page}.csv"
     path = CSV.single_csv_file(spark, folder, name)
     return CSV.file_lines(spark, path, name)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def orders_sync_stream(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Apply landed pages as a stream; returns the orders table after all of them."""
+    t = _tables(spark, data_dir)
+    out = OS.new_output(spark)
+    stream = SN.stream_table(spark, data_dir, "order_pages", max_files_per_trigger)
+    OS.run(spark, stream, t.order_details, t.seller_profiles, t.synced_orders, t.synced_order_items, out, as_of)
+    return OS.current_orders(spark, out, t.synced_orders)
+
+
+def response_triage_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running response counts per seller, day and triage label over streamed pages."""
+    prepare(spark)
+    root = fresh_dir(spark, "response-triage-stream")
+    stream = SN.stream_table(spark, data_dir, "order_pages", max_files_per_trigger)
+    LST.triage_counts(spark, stream, f"{root}/counts", f"{root}/_checkpoint")
+    return LST.latest_or(spark, f"{root}/counts", LST.TRIAGE_COUNTS, spark.createDataFrame([], LST.TRIAGE_COUNTS))
+
+
+def single_use_redemption_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Redemption outcomes decided as attempts stream in; returns every decision."""
+    t = _tables(spark, data_dir)
+    root = fresh_dir(spark, "redemption-stream")
+    ledger, _ = L.append_keys(t.state_ledger, t.issued_keys)
+    ledger.write.parquet(f"{root}/_ledger_start")
+    start = spark.read.schema(schemas.STATE_LEDGER).parquet(f"{root}/_ledger_start")
+    stream = SN.stream_table(spark, data_dir, "attempts", max_files_per_trigger)
+    LST.redemptions(spark, stream, start, root, f"{root}/_checkpoint")
+    return SN.all_epochs(spark, f"{root}/outcomes", LST.OUTCOMES)
+
+
+def token_ledger_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The token ledger kept current from streamed grants; returns the final ledger."""
+    t = _tables(spark, data_dir)
+    root = fresh_dir(spark, "token-ledger-stream")
+    stream = SN.stream_table(spark, data_dir, "token_grants", max_files_per_trigger)
+    LST.token_ledger(spark, stream, t.token_ledger, root, f"{root}/_checkpoint")
+    return LST.latest_or(spark, f"{root}/ledger", schemas.TOKEN_LEDGER, t.token_ledger)
