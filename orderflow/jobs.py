@@ -615,7 +615,7 @@ def single_use_redemption_stream(spark: SparkSession, data_dir: str, max_files_p
     start = spark.read.schema(schemas.STATE_LEDGER).parquet(f"{root}/_ledger_start")
     stream = SN.stream_table(spark, data_dir, "attempts", max_files_per_trigger)
     LST.redemptions(spark, stream, start, root, f"{root}/_checkpoint")
-    return SN.all_epochs(spark, f"{root}/outcomes", LST.OUTCOMES)
+    return LST.latest_or(spark, f"{root}/outcomes", LST.OUTCOMES, spark.createDataFrame([], LST.OUTCOMES))
 
 
 def token_ledger_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -37,43 +37,34 @@ def triage_counts(spark: SparkSession, pages_stream: DataFrame, root: str, check
 
 
 def redemptions(spark: SparkSession, attempts_stream: DataFrame, ledger: DataFrame, root: str, checkpoint: str) -> None:
-    """Decide attempts as they arrive; each key's first attempt is kept as state.
-
-    Per micro-batch: attempts of keys already seen are decided against the stored
-    first attempt (accepted first -> already used, else expired); keys seen for
-    the first time are decided as in the batch job.  Decisions are final and each
-    epoch's outcomes are written once (a replay overwrites its own epoch)."""
+    """Decide attempts as they arrive, keeping the outcome table current.
+
+    The outcome of an attempt depends on its key's earliest attempt, which may
+    arrive in a later micro-batch.  Each micro-batch therefore re-decides only
+    the keys it touches, from every attempt seen for them, and carries the other
+    keys' outcomes over unchanged; the result after any split of the stream
+    equals the batch job.  Every epoch writes its own attempts and outcomes
+    snapshots, so a replayed epoch overwrites itself and nothing is decided
+    twice."""
     prepare(spark)
-    first_ddl = "state_hash string, first_ts timestamp_ntz, first_attempt_id bigint, first_accepted boolean"
+    attempts_ddl = schemas.LANDED["attempts"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        prev = SN.previous(spark, f"{root}/first", epoch, first_ddl)
-        if prev is None:
-            prev = spark.createDataFrame([], first_ddl)
-        keyed = ledger.select("state_hash", "expires_at", F.col("used_at").alias("stored_used_at"), F.lit(True).alias("known"))
-        seen = batch.join(prev, "state_hash", "inner").join(keyed, "state_hash", "left")
-        known = F.coalesce(F.col("known"), F.lit(False)) & (F.length("state_hash") == L.HASH_LENGTH)
-        seen_out = seen.select(
-            "attempt_id", "state_hash", "ts",
-            F.when(~known, F.lit("invalid_state"))
-            .when(F.col("stored_used_at").isNotNull() | F.col("first_accepted"), F.lit("state_already_used"))
-            .otherwise(F.lit("state_expired")).alias("outcome"),
-        )
-        fresh = batch.join(prev.select("state_hash"), "state_hash", "left_anti")
-        fresh_out = L.redeem(fresh, ledger)
-        outcomes = seen_out.unionByName(fresh_out)
+        prev_attempts = SN.previous(spark, f"{root}/attempts", epoch, attempts_ddl)
+        prev_outcomes = SN.previous(spark, f"{root}/outcomes", epoch, OUTCOMES)
+        new = batch.select("attempt_id", "state_hash", "ts")
+        if prev_attempts is not None:
+            new = new.join(prev_attempts.select("attempt_id"), "attempt_id", "left_anti")
+        seen = new if prev_attempts is None else prev_attempts.unionByName(new)
+        SN.write_epoch(seen.dropDuplicates(["attempt_id"]), f"{root}/attempts", epoch)
+        seen = spark.read.schema(attempts_ddl).parquet(SN.epoch_path(f"{root}/attempts", epoch))
+        touched = batch.select("state_hash").distinct()
+        redecided = L.redeem(seen.join(touched, "state_hash", "left_semi"), ledger)
+        outcomes = redecided if prev_outcomes is None else prev_outcomes.join(
+            touched, "state_hash", "left_anti").unionByName(redecided)
         SN.write_epoch(outcomes, f"{root}/outcomes", epoch)
         decided = spark.read.schema(OUTCOMES).parquet(SN.epoch_path(f"{root}/outcomes", epoch))
-        new_first = (
-            fresh.groupBy("state_hash").agg(F.min(F.struct("ts", "attempt_id")).alias("f"))
-            .join(decided.filter(F.col("outcome") == "accepted").select("state_hash", "attempt_id", F.lit(True).alias("_acc")),
-                  "state_hash", "left")
-            .select("state_hash", F.col("f.ts").alias("first_ts"), F.col("f.attempt_id").alias("first_attempt_id"),
-                    F.coalesce(F.col("_acc"), F.lit(False)).alias("first_accepted"))
-        )
-        SN.write_epoch(prev.unionByName(new_first), f"{root}/first", epoch)
-        all_accepted = SN.all_epochs(spark, f"{root}/outcomes", OUTCOMES)
-        SN.write_epoch(L.apply_redemptions(ledger, all_accepted), f"{root}/ledger", epoch)
+        SN.write_epoch(L.apply_redemptions(ledger, decided), f"{root}/ledger", epoch)
 
     SN.run_available(attempts_stream, handle, checkpoint)
 
