@@ -202,7 +202,8 @@ def orders_upsert(
 ) -> DataFrame:
     """Orders of the runs started since ``cutoff``, merged into the stored orders."""
     t = _tables(spark, data_dir)
-    normalized = O.normalize(_elements(t), as_of).join(_runs_since(t, cutoff), "run_id", "left_semi")
+    pages = t.order_pages.join(_runs_since(t, cutoff), "run_id", "left_semi")
+    normalized = O.normalize(P.elements(pages), as_of)
     batch = SYNC.collapse_orders(normalized).drop("first_arrival", "last_arrival", "deliveries")
     return SYNC.merge_orders(t.synced_orders, batch, as_of)
 
@@ -212,7 +213,10 @@ def order_items_upsert(
 ) -> DataFrame:
     """Lines of the runs started since ``cutoff``, merged into the stored lines."""
     t = _tables(spark, data_dir)
-    lines = I.loadable(_all_lines(t, as_of)).join(_runs_since(t, cutoff), "run_id", "left_semi")
+    pages = t.order_pages.join(_runs_since(t, cutoff), "run_id", "left_semi")
+    accepted = O.accepted(O.typed(P.elements(pages), as_of))
+    details = I.detail_latest(t.order_details)
+    lines = I.loadable(I.search_lines(accepted).unionByName(I.backfill_lines(accepted, details)))
     return SYNC.merge_lines(t.synced_order_items, SYNC.collapse_lines(lines), as_of)
 
 
