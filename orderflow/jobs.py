@@ -629,3 +629,22 @@ def token_ledger_stream(spark: SparkSession, data_dir: str, max_files_per_trigge
     stream = SN.stream_table(spark, data_dir, "token_grants", max_files_per_trigger)
     LST.token_ledger(spark, stream, t.token_ledger, root, f"{root}/_checkpoint")
     return LST.latest_or(spark, f"{root}/ledger", schemas.TOKEN_LEDGER, t.token_ledger)
+
+
+# ---------------------------------------------------------------- sources
+
+
+def order_search_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed search responses re-read through the order search source, paging per
+    seller, run and slice on the executors; a failed page ends its slice."""
+    from orderflow.sources.landed import table_path
+    from orderflow.sources import order_search
+
+    prepare(spark)
+    order_search.register(spark)
+    return (
+        spark.read.format("order_search")
+        .option("landed", table_path(data_dir, "order_pages"))
+        .option("on_error", "stop")
+        .load()
+    )
