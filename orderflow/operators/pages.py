@@ -20,7 +20,8 @@ def triage_label(status: Column, body: Column) -> Column:
     A 403 whose JSON body says ``blocked_by = "PolicyAgent"`` with a text ``code``
     starting ``PA_`` is ``policy_blocked``; the parse state never changes a label
     otherwise."""
-    doc = J.parse(body)
+    # Only a 403 body is ever read, so no other landed body is parsed here.
+    doc = J.parse(F.when(status == 403, body))
     blocked_by = J.member(doc, "$.blocked_by")
     code = J.member(doc, "$.code")
     policy = (

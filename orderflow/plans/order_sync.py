@@ -160,7 +160,8 @@ def run_sync(
 
     elements = P.elements(order_pages)
     typed_path = f"{root}/_typed_elements"
-    O.typed(elements, as_of).write.mode("errorifexists").parquet(typed_path)
+    # The element itself is kept as raw_json text; its variant copy is not stored.
+    O.typed(elements, as_of).drop("e").write.mode("errorifexists").parquet(typed_path)
     typed = spark.read.parquet(typed_path)
     accepted = O.accepted(typed)
     details = I.detail_latest(order_details)
