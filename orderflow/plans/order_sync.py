@@ -13,6 +13,7 @@ orders, lines and rejects all reuse one parse of the landed bodies.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,6 +132,14 @@ class SyncOutput:
     triage: str
 
 
+def _together(*writes) -> None:
+    """Run independent write jobs concurrently; Spark schedules their tasks side by
+    side, so small stages share the cluster instead of queueing."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
+
+
 def run_sync(
     spark: SparkSession,
     order_pages: DataFrame,
@@ -143,9 +152,10 @@ def run_sync(
 ) -> SyncOutput:
     """Run the whole sync and write every next table as a new snapshot.
 
-    The typed elements are written first and read back, cutting the lineage so
-    the orders, lines and rejects reuse one parse of the landed bodies and a lost
-    executor recomputes from that table, not from the raw pages."""
+    The typed elements and the lines are written once and read back: the orders,
+    lines and rejects reuse one parse of the landed bodies, and a lost executor
+    recomputes from those tables, not from the raw pages.  Writes that do not
+    depend on each other run as concurrent jobs."""
     root = out_dir or fresh_dir(spark, "orders-sync")
     out = SyncOutput(
         root=root,
@@ -156,12 +166,19 @@ def run_sync(
         line_rejects=f"{root}/line_rejects",
         triage=f"{root}/response_triage",
     )
-    P.triage(order_pages, order_details).write.mode("errorifexists").parquet(out.triage)
-
-    elements = P.elements(order_pages)
     typed_path = f"{root}/_typed_elements"
+    lines_path = f"{root}/_lines"
+
+    def write(df: DataFrame, path: str):
+        return lambda: df.write.mode("errorifexists").parquet(path)
+
     # The element itself is kept as raw_json text; its variant copy is not stored.
-    O.typed(elements, as_of).drop("e").write.mode("errorifexists").parquet(typed_path)
+    typed_elements = O.typed(P.elements(order_pages), as_of).drop("e")
+    _together(
+        write(P.triage(order_pages, order_details), out.triage),
+        write(typed_elements, typed_path),
+        write(S.sync_sellers(seller_profiles), out.sellers),
+    )
     typed = spark.read.parquet(typed_path)
     accepted = O.accepted(typed)
     details = I.detail_latest(order_details)
@@ -174,16 +191,16 @@ def run_sync(
         ),
         lines=lines,
     )
-    batch.rejects.write.mode("errorifexists").parquet(out.order_rejects)
-    lines_path = f"{root}/_lines"
-    lines.write.mode("errorifexists").parquet(lines_path)
+    _together(
+        write(batch.rejects, out.order_rejects),
+        write(lines, lines_path),
+        write(next_orders(synced_orders, batch, as_of), out.orders),
+    )
     written_lines = spark.read.parquet(lines_path)
-    I.quarantined(written_lines).write.mode("errorifexists").parquet(out.line_rejects)
-    next_orders(synced_orders, batch, as_of).write.mode("errorifexists").parquet(out.orders)
-    merge_lines(synced_items, collapse_lines(I.loadable(written_lines)), as_of).write.mode(
-        "errorifexists"
-    ).parquet(out.order_items)
-    S.sync_sellers(seller_profiles).write.mode("errorifexists").parquet(out.sellers)
+    _together(
+        write(I.quarantined(written_lines), out.line_rejects),
+        write(merge_lines(synced_items, collapse_lines(I.loadable(written_lines)), as_of), out.order_items),
+    )
     return out
 
 
