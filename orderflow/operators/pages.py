@@ -60,13 +60,23 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "fetched_at"
 def ok_pages(order_pages: DataFrame) -> DataFrame:
     """Status-200 pages whose body parses, latest landed copy per (run, slice, offset).
 
-    Adds ``doc``, the parsed body (a repeated member name keeps its last value)."""
+    Adds ``doc``, the parsed body (a repeated member name keeps its last value).
+
+    Landed files may be few and large (a whole landing in one row group), so the
+    raw pages are shuffled on the page key first and each body is parsed once
+    after the shuffle, over all of its partitions.  Parsable copies sort first
+    in the per-page window, so its top row is the latest parsable copy."""
     parsed = (
         order_pages.filter(F.col("http_status") == 200)
+        .repartition(*PAGE_KEY)
         .select("seller_id", *PAGE_KEY, "fetched_at", J.parse("body").alias("doc"))
-        .filter(F.col("doc").isNotNull())
     )
-    return latest_per_key(parsed, PAGE_KEY)
+    w = Window.partitionBy(*PAGE_KEY).orderBy(F.col("doc").isNotNull().desc(), F.col("fetched_at").desc())
+    return (
+        parsed.withColumn("_rank", F.row_number().over(w))
+        .filter((F.col("_rank") == 1) & F.col("doc").isNotNull())
+        .drop("_rank")
+    )
 
 
 def elements(order_pages: DataFrame) -> DataFrame:
