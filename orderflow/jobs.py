@@ -158,7 +158,7 @@ def order_detail_backfill(spark: SparkSession, data_dir: str, as_of: _dt.datetim
 
 def _all_lines(t: Landed, as_of: _dt.datetime = AS_OF) -> DataFrame:
     accepted = _accepted(t, as_of)
-    return I.search_lines(accepted).unionByName(I.backfill_lines(accepted, I.detail_latest(t.order_details)))
+    return I.order_lines(accepted, I.detail_latest(t.order_details))
 
 
 def order_items_rejects(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
@@ -216,7 +216,7 @@ def order_items_upsert(
     pages = t.order_pages.join(_runs_since(t, cutoff), "run_id", "left_semi")
     accepted = O.accepted(O.typed(P.elements(pages), as_of))
     details = I.detail_latest(t.order_details)
-    lines = I.loadable(I.search_lines(accepted).unionByName(I.backfill_lines(accepted, details)))
+    lines = I.loadable(I.order_lines(accepted, details))
     return SYNC.merge_lines(t.synced_order_items, SYNC.collapse_lines(lines), as_of)
 
 
@@ -354,7 +354,7 @@ def reject_summary(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_
     typed = O.typed(_elements(t), as_of)
     order_rejects = typed.filter(F.col("reject_reason").isNotNull())
     accepted = O.accepted(typed)
-    lines = I.search_lines(accepted).unionByName(I.backfill_lines(accepted, I.detail_latest(t.order_details)))
+    lines = I.order_lines(accepted, I.detail_latest(t.order_details))
     bad = lines.filter("bad_variation").select(*ARRIVAL).join(accepted.select(*ARRIVAL, "seller_id"), ARRIVAL)
     return M.reject_summary(order_rejects, bad)
 
@@ -364,9 +364,8 @@ def backfill_misses(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS
     t = _tables(spark, data_dir)
     accepted = _accepted(t, as_of)
     details = I.detail_latest(t.order_details)
-    search = I.loadable(I.search_lines(accepted))
-    backfill = I.loadable(I.backfill_lines(accepted, details))
-    return M.backfill_misses(accepted, search, backfill, details, t.order_details)
+    lines = I.loadable(I.order_lines(accepted, details))
+    return M.backfill_misses(accepted, lines, details, t.order_details)
 
 
 def detail_fetch_plan(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:

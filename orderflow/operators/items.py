@@ -30,7 +30,7 @@ _LINE_MEMBERS = {
 _PRICES = ["unit_price", "full_unit_price", "sale_fee"]
 
 
-def typed_lines(orders: DataFrame, lines: Column, fallback_currency: Column, source: str) -> DataFrame:
+def typed_lines(orders: DataFrame, lines: Column, fallback_currency: Column, source: str | Column) -> DataFrame:
     """Every object element of the ``lines`` array with a truthy item id, typed.
 
     ``orders`` carries the arrival key and ``order_id``.  A non-array gives no rows,
@@ -41,6 +41,7 @@ def typed_lines(orders: DataFrame, lines: Column, fallback_currency: Column, sou
         *ARRIVAL,
         "order_id",
         fallback_currency.alias("_fallback_currency"),
+        (F.lit(source) if isinstance(source, str) else source).alias("_source"),
         F.posexplode(J.as_array(lines)).alias("item_pos", "oi"),
     )
     oi = F.col("oi")
@@ -72,7 +73,7 @@ def typed_lines(orders: DataFrame, lines: Column, fallback_currency: Column, sou
         *[C.money(f"v_{c}", f"v_{c}_k").alias(c) for c in _PRICES],
         J.compact(oi).alias("raw_json"),
         (J.present("c_variation") & F.col("variation_id").isNull()).alias("bad_variation"),
-        F.lit(source).alias("source"),
+        F.col("_source").alias("source"),
     )
 
 
@@ -87,16 +88,20 @@ def needs_backfill(accepted_orders: DataFrame) -> DataFrame:
     return accepted_orders.filter(~J.truthy_container("order_items"))
 
 
+def _usable(status: Column, doc: Column) -> Column:
+    """A detail a backfill may use: status 200 and a JSON object with at least one member."""
+    return (status == 200) & F.coalesce(F.size(J.as_object(doc)) > 0, F.lit(False))
+
+
 def detail_latest(order_details: DataFrame) -> DataFrame:
     """The latest landed detail response per order, with ``usable``: status 200 and a
     JSON object body with at least one member."""
-    doc = J.parse("body")
     latest = latest_per_key(order_details, ["order_id"])
     return latest.select(
         "order_id",
         "fetched_at",
         "http_status",
-        ((F.col("http_status") == 200) & F.coalesce(F.size(J.as_object(doc)) > 0, F.lit(False))).alias("usable"),
+        _usable(F.col("http_status"), J.parse("body")).alias("usable"),
         "body",
     )
 
@@ -115,6 +120,32 @@ def backfill_lines(accepted_orders: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def order_lines(accepted_orders: DataFrame, details: DataFrame) -> DataFrame:
+    """Search and backfilled lines together, in one pass over the accepted elements.
+
+    An element delivered without items is joined to its order's latest detail (the
+    join matches no other element), and one explode reads either the element's own
+    ``order_items`` or the detail's.  The rows equal ``search_lines`` plus
+    ``backfill_lines``, but the elements are derived once, and the join leaves the
+    lines partitioned by ``order_id``, which their collapse per (order, item,
+    variation) can keep."""
+    docs = details.select(
+        F.col("order_id").alias("_detail_order"),
+        F.col("http_status").alias("_detail_status"),
+        J.parse("body").alias("detail"),
+    )
+    flagged = accepted_orders.withColumn("_needs", ~J.truthy_container("order_items"))
+    joined = flagged.join(docs, (F.col("order_id") == F.col("_detail_order")) & F.col("_needs"), "left")
+    needs = F.col("_needs")
+    backfill = needs & _usable(F.col("_detail_status"), F.col("detail"))
+    return typed_lines(
+        joined,
+        F.when(backfill, J.member("detail", "$.order_items")).when(~needs, F.col("order_items")),
+        F.when(needs, J.text(J.member("detail", "$.currency_id"))).otherwise(F.col("currency_id")),
+        F.when(needs, F.lit("detail")).otherwise(F.lit("search")),
+    )
+
+
 def loadable(lines: DataFrame) -> DataFrame:
     return lines.filter(~F.col("bad_variation")).select(*LINE_COLUMNS)
 

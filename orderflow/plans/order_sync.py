@@ -103,7 +103,7 @@ def order_batch(order_pages: DataFrame, order_details: DataFrame, as_of: _dt.dat
     typed = O.typed(elements, as_of)
     accepted = O.accepted(typed)
     details = I.detail_latest(order_details)
-    lines = I.search_lines(accepted).unionByName(I.backfill_lines(accepted, details))
+    lines = I.order_lines(accepted, details)
     rejects = typed.filter(F.col("reject_reason").isNotNull()).select(
         *ARRIVAL, "seller_id", "reject_reason", "raw_json"
     )
@@ -182,7 +182,7 @@ def run_sync(
     typed = spark.read.parquet(typed_path)
     accepted = O.accepted(typed)
     details = I.detail_latest(order_details)
-    lines = I.search_lines(accepted).unionByName(I.backfill_lines(accepted, details))
+    lines = I.order_lines(accepted, details)
     batch = OrderBatch(
         typed=typed,
         accepted=accepted,

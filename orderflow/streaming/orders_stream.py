@@ -116,7 +116,7 @@ def run(spark: SparkSession, pages_stream: DataFrame, order_details: DataFrame,
         accepted = O.accepted(typed)
         SN.write_epoch(typed.filter(F.col("reject_reason").isNotNull()).select(*ARRIVAL, "seller_id", "reject_reason", "raw_json"),
                        out.path("order_rejects"), epoch)
-        lines = I.search_lines(accepted).unionByName(I.backfill_lines(accepted, details))
+        lines = I.order_lines(accepted, details)
         SN.write_epoch(I.quarantined(lines), out.path("line_rejects"), epoch)
 
         prev_orders = SN.previous(spark, out.path("order_state"), epoch)

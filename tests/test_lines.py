@@ -73,3 +73,23 @@ def test_detail_latest_usable(spark):
     d = details(spark, [(1, t, 200, "{}"), (2, t, 500, None), (3, t, 200, '{"id":3}'), (4, t, 200, "[1]")])
     usable = {r["order_id"]: r["usable"] for r in I.detail_latest(d).collect()}
     assert usable == {1: False, 2: False, 3: True, 4: False}
+
+
+def _line_rows(df):
+    cols = [*I.LINE_KEY, "source", "order_id", "item_id", "variation_id", "quantity", "currency_id",
+            "unit_price", "raw_json", "bad_variation"]
+    return sorted(tuple(r) for r in df.select(*cols).collect())
+
+
+def test_order_lines_equal_both_kinds(spark, sf001, odd):
+    """The one-pass lines equal search lines plus backfilled lines, over whole tables."""
+    from orderflow.sources.landed import Landed
+
+    for folder in (sf001, odd):
+        t = Landed(spark, folder)
+        acc = O.accepted(O.typed(P.elements(t.order_pages), AS_OF))
+        latest = I.detail_latest(t.order_details)
+        both = I.search_lines(acc).unionByName(I.backfill_lines(acc, latest))
+        one = I.order_lines(acc, latest)
+        assert _line_rows(one) == _line_rows(both)
+        assert one.filter("source = 'detail'").count() > 0
