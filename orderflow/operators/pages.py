@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions import json as J
+from orderflow.functions import rows as R
 
 PAGE_KEY = ["run_id", "slice", "page_offset"]
 
@@ -104,20 +105,33 @@ def run_starts(order_pages: DataFrame) -> DataFrame:
     return order_pages.groupBy("run_id").agg(F.min("fetched_at").alias("run_started_at"))
 
 
+def labelled_once(responses: DataFrame) -> DataFrame:
+    """Distinct landed rows with their triage ``label``, without the body.
+
+    The label is taken before the de-duplication and the body is compared by its
+    digest, so the shuffle never carries whole bodies."""
+    return (
+        responses.select(*R.identity(responses), triage_label(F.col("http_status"), F.col("body")).alias("label"))
+        .distinct()
+        .drop("_body_digest")
+    )
+
+
 def triage(order_pages: DataFrame, order_details: DataFrame) -> DataFrame:
     """One row per distinct landed search or detail response with its label."""
-    pages = order_pages.distinct().select(
+    pages = labelled_once(order_pages)
+    pages = pages.select(
         F.lit("order_pages").alias("source"),
-        page_ref(order_pages).alias("ref"),
+        page_ref(pages).alias("ref"),
         "fetched_at",
         "http_status",
-        triage_label(F.col("http_status"), F.col("body")).alias("label"),
+        "label",
     )
-    details = order_details.distinct().select(
+    details = labelled_once(order_details).select(
         F.lit("order_details").alias("source"),
         F.col("order_id").cast("string").alias("ref"),
         "fetched_at",
         "http_status",
-        triage_label(F.col("http_status"), F.col("body")).alias("label"),
+        "label",
     )
     return pages.unionByName(details)
