@@ -31,7 +31,7 @@ from orderflow.plans import ledger_sync as LS
 from orderflow.plans import order_sync as SYNC
 from orderflow.plans import token_sync as TS
 from orderflow.schemas import ARRIVAL
-from orderflow.session import AS_OF, fresh_dir, prepare
+from orderflow.session import AS_OF, checkpointed, fresh_dir, prepare
 from orderflow.sources import csv_export as CSV
 from orderflow.sources import report_files as R
 from orderflow.sources.landed import Landed
@@ -351,7 +351,8 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_summary(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Rejected orders and lines per seller and reason."""
     t = _tables(spark, data_dir)
-    typed = O.typed(_elements(t), as_of)
+    # Three branches read the typed elements; they are parsed once and checkpointed.
+    typed = checkpointed(O.typed(_elements(t), as_of).drop("e"))
     order_rejects = typed.filter(F.col("reject_reason").isNotNull())
     accepted = O.accepted(typed)
     lines = I.order_lines(accepted, I.detail_latest(t.order_details))
@@ -362,7 +363,8 @@ def reject_summary(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_
 def backfill_misses(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Accepted deliveries left with no lines, and why the backfill could not help."""
     t = _tables(spark, data_dir)
-    accepted = _accepted(t, as_of)
+    # The accepted elements feed both the lines and the misses; parsed once.
+    accepted = checkpointed(O.accepted(O.typed(_elements(t), as_of)).drop("e"))
     details = I.detail_latest(t.order_details)
     lines = I.loadable(I.order_lines(accepted, details))
     return M.backfill_misses(accepted, lines, details, t.order_details)

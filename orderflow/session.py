@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Clock of every job unless the caller passes another one (UTC, whole seconds).
 AS_OF = _dt.datetime(2026, 2, 12, 0, 0, 0)
@@ -43,6 +43,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, lineage cut.
+
+    For intermediate results that several branches of one job read: each branch
+    reads the written rows instead of recomputing them, and a lost executor
+    recovers from the files."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the checkpoint root for one run's output."""
     root = checkpoint_root(spark)
