@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow import schemas
+from orderflow.functions import rows as R
 from orderflow.operators import ledger as L
 from orderflow.operators import pages as P
 from orderflow.operators import tokens as TK
@@ -24,11 +25,9 @@ def triage_counts(spark: SparkSession, pages_stream: DataFrame, root: str, check
     holds keys and hashes, never bodies.  No watermark: a late row still counts
     toward its own day."""
     prepare(spark)
-    keyed = pages_stream.withColumn("_body_hash", F.sha2(F.coalesce(F.col("body"), F.lit("")), 256)).withColumn(
-        "_body_null", F.col("body").isNull()
-    )
+    keyed = pages_stream.withColumn("_body_digest", R.digest(F.col("body")))
     unique = keyed.dropDuplicates(
-        ["seller_id", "run_id", "slice", "page_offset", "fetched_at", "http_status", "_body_hash", "_body_null"]
+        ["seller_id", "run_id", "slice", "page_offset", "fetched_at", "http_status", "_body_digest"]
     )
     counts = unique.select(
         "seller_id", F.to_date("fetched_at").alias("day"), P.triage_label(F.col("http_status"), F.col("body")).alias("label")
