@@ -9,6 +9,7 @@ session's checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -643,9 +644,14 @@ def order_search_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
     prepare(spark)
     order_search.register(spark)
+    # One partition per landed (seller, run, slice): the distinct keys are found by
+    # a Spark scan, and only that planning list reaches the driver.
+    keys = _tables(spark, data_dir).order_pages.select("seller_id", "run_id", "slice").distinct()
+    slices = sorted((r["seller_id"], r["run_id"], r["slice"]) for r in keys.collect())
     return (
         spark.read.format("order_search")
         .option("landed", table_path(data_dir, "order_pages"))
+        .option("slices", json.dumps(slices))
         .option("on_error", "stop")
         .load()
     )
