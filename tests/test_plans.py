@@ -29,3 +29,12 @@ def test_no_python_udf_or_cartesian(spark, sf001, name):
 def test_status_filter_reaches_the_page_scan(spark, sf001):
     plan = jobs.orders_normalize(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "EqualTo(http_status,200)" in plan
+
+
+@pytest.mark.parametrize("name", ["reject_summary", "backfill_misses"])
+def test_branches_read_the_checkpointed_elements(spark, sf001, name):
+    """Jobs reading the typed elements in several branches parse the pages once: the
+    returned plan reads the checkpoint, never the landed page table."""
+    plan = plan_text(getattr(jobs, name)(spark, sf001))
+    assert "order_pages" not in plan
+    assert "Scan ExistingRDD" in plan or "ExistingRDD" in plan
