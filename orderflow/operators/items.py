@@ -109,12 +109,13 @@ def detail_latest(order_details: DataFrame) -> DataFrame:
 def backfill_lines(accepted_orders: DataFrame, details: DataFrame) -> DataFrame:
     """Lines of elements delivered without items, taken from the order's latest usable
     detail document; each delivery separately, inheriting the detail's currency."""
-    usable = details.filter("usable").select("order_id", J.parse("body").alias("detail"))
+    # Each detail body is parsed once; an unusable detail gives no lines.
+    docs = details.select("order_id", F.col("http_status").alias("_detail_status"), J.parse("body").alias("detail"))
     missing = needs_backfill(accepted_orders).select(*ARRIVAL, "order_id")
-    joined = missing.join(usable, "order_id", "inner")
+    joined = missing.join(docs, "order_id", "inner")
     return typed_lines(
         joined,
-        J.member("detail", "$.order_items"),
+        F.when(_usable(F.col("_detail_status"), F.col("detail")), J.member("detail", "$.order_items")),
         J.text(J.member("detail", "$.currency_id")),
         "detail",
     )
