@@ -15,11 +15,14 @@ MONEY = "decimal(18,2)"
 # exponent, blanks around.
 _NUMERIC_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
+# The same without an exponent: sign and whole digits are its groups.
+_PLAIN_NUMBER = r"^([+-]?)(?=\.?\d)(\d*)(?:\.\d*)?\z"
+
 # Extended ISO 8601: date, optional time ('T' or space, HH:MM, :SS, up to six
 # fraction digits) and an optional zone ('Z' or ±HH:MM) after the time.
 _ISO_TS = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 # Integer text for epochs: optional sign, ASCII digits, blanks around.
@@ -27,6 +30,9 @@ _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
+# Seconds from 1970 to the first and last year that dates are written with four digits.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -100,10 +106,10 @@ def lenient_integer(v: ColumnOrName, default: int = 0) -> Column:
     k = J.kind(v)
     s = F.try_variant_get(v, "$", "string")
     number_text = F.regexp_replace(s, r"^\s+|\s+$", "")
-    from_text = F.when(
-        number_text.rlike(_NUMERIC_TEXT),
-        number_text.try_cast("decimal(38,6)").try_cast("bigint"),
-    )
+    # Text without an exponent is cut at its decimal point; a cast to a shorter scale would round it.
+    whole = F.concat(F.regexp_extract(number_text, _PLAIN_NUMBER, 1), F.lit("0"), F.regexp_extract(number_text, _PLAIN_NUMBER, 2))
+    from_text = F.when(number_text.rlike(_PLAIN_NUMBER), whole.try_cast("bigint")).when(
+        number_text.rlike(_NUMERIC_TEXT), number_text.try_cast("decimal(38,18)").try_cast("bigint"))
     value = (
         F.when(k == "number", J.integer(v))
         .when(k == "string", from_text)
@@ -140,11 +146,16 @@ def file_stamp(ts: ColumnOrName) -> Column:
 
 def epoch_seconds_text(s: ColumnOrName) -> Column:
     """Text holding an integer count of seconds after 1970-01-01 UTC, as
-    ``timestamp_ntz``; NULL for other text ('1768205926.0', '', 'soon')."""
+    ``timestamp_ntz``; NULL for other text ('1768205926.0', '', 'soon') and for
+    times outside the years 1 to 9999."""
     s = _col(s)
     secs = F.when(s.rlike(_INTEGER_TEXT), F.regexp_replace(s, r"\s", "").try_cast("bigint"))
-    return F.timestamp_add("SECOND", secs, F.expr(_EPOCH_NTZ))
+    return F.timestamp_add("SECOND", F.when(secs.between(_FIRST_SECOND, _LAST_SECOND), secs), F.expr(_EPOCH_NTZ))
 
 
 def add_seconds(ts: ColumnOrName, seconds: ColumnOrName) -> Column:
-    return F.timestamp_add("SECOND", _col(seconds), _col(ts))
+    """``ts`` plus a number of seconds; NULL when that leaves the years 1 to 9999."""
+    ts, seconds = _col(ts), _col(seconds)
+    since_epoch = F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), ts)
+    fits = seconds.between(F.lit(_FIRST_SECOND) - since_epoch, F.lit(_LAST_SECOND) - since_epoch)
+    return F.timestamp_add("SECOND", F.when(fits, seconds), ts)

@@ -17,9 +17,20 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Closes the array that a text is parsed in; whatever follows the text's first value displaces it.
+_LAST = "end of landed text"
+
+
 def parse(text: ColumnOrName) -> Column:
-    """Parse JSON text to a variant; null when the text is not one JSON value."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text to a variant; null when the text is not one complete JSON value.
+
+    The parser stops after a first value, so the text is parsed as the first of two
+    array elements: more text behind the value leaves no valid array of these two."""
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_LAST}"]')))
+    whole = lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == _LAST) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant"))
+    return F.get(F.transform(F.array(pair), whole), F.lit(0))
 
 
 def member(v: ColumnOrName, path: str) -> Column:

@@ -442,6 +442,11 @@ def report_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.manifest(_tables(spark, data_dir).report_files).select("path", "format", "bytes", "file_name")
 
 
+def report_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed report files that claim to be CSV but hold a ZIP archive or a PDF document."""
+    return R.quarantined(_tables(spark, data_dir).report_files)
+
+
 def report_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the landed CSV billing reports with their file path and line number."""
     return R.csv_scan(_tables(spark, data_dir).report_files)
@@ -492,8 +497,10 @@ def state_ledger_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_purge(
     spark: SparkSession, data_dir: str, max_age_days: int = L.DEFAULT_MAX_AGE_DAYS, as_of: _dt.datetime = AS_OF
 ) -> DataFrame:
-    """The synced key ledger without rows used or expired more than N days ago."""
-    return L.purge(_synced_ledger(_tables(spark, data_dir)), as_of, max_age_days)
+    """Drop keys used or expired more than N days ago from the synced ledger; writes and returns the kept one."""
+    path = fresh_dir(spark, "purged-ledger")
+    L.purge(_synced_ledger(_tables(spark, data_dir)), as_of, max_age_days).write.parquet(path)
+    return spark.read.schema(schemas.STATE_LEDGER).parquet(path)
 
 
 def retention_purge_count(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.schemas import STATE_COLUMNS
+from orderflow.session import checkpointed
 
 KEY_LIFETIME_MINUTES = 10
 REQUESTER_MAX_CHARS = 255
@@ -51,10 +52,12 @@ def redeem(attempts: DataFrame, ledger: DataFrame) -> DataFrame:
     Attempts of one hash are taken in (ts, attempt_id) order.  Only a hash's first
     attempt can be accepted -- later attempts are already used (if the first was
     accepted) or expired -- so one aggregate per hash plus a join decides every
-    attempt; no hash's attempts are ever gathered into one group."""
+    attempt.  The decisions are stored first: what remains is one plain join, in which
+    adaptive execution splits the attempts of a hot hash over several tasks."""
     first = attempts.groupBy("state_hash").agg(F.min(F.struct("ts", "attempt_id")).alias("first"))
     keyed = ledger.select("state_hash", "expires_at", F.col("used_at").alias("stored_used_at"), F.lit(True).alias("known"))
-    joined = attempts.join(first, "state_hash").join(keyed, "state_hash", "left")
+    decisions = checkpointed(first.join(keyed, "state_hash", "left"))
+    joined = attempts.join(decisions, "state_hash")
     known = F.coalesce(F.col("known"), F.lit(False)) & (F.length("state_hash") == HASH_LENGTH)
     is_first = (F.col("ts") == F.col("first.ts")) & (F.col("attempt_id") == F.col("first.attempt_id"))
     first_accepted = F.col("expires_at").isNotNull() & (F.col("expires_at") > F.col("first.ts"))
