@@ -73,7 +73,7 @@ def fingerprints(texts: DataFrame, key: list[str], text_col: str = "text", sampl
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
     """Share of equal samples of two fingerprints; a missing or empty one equals only another such."""
-    equal = sum((F.substring(a, HEX_DIGITS * i + 1, HEX_DIGITS) == F.substring(b, HEX_DIGITS * i + 1, HEX_DIGITS)).cast("int")
-                for i in range(samples))
+    part = lambda text, i: F.substring(text, i * HEX_DIGITS + 1, F.lit(HEX_DIGITS))
+    equal = F.size(F.filter(F.sequence(F.lit(0), F.lit(samples - 1)), lambda i: part(a, i) == part(b, i)))
     none_a, none_b = F.coalesce(a, F.lit("")) == "", F.coalesce(b, F.lit("")) == ""
     return F.when(none_a | none_b, (none_a & none_b).cast("double")).otherwise(equal / F.lit(float(samples)))

@@ -122,7 +122,7 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str =
     these names are replaced.
     """
     names = np.array([*prototypes, UNKNOWN], object)
-    matrix = np.array(list(prototypes.values()), np.float32).reshape(len(prototypes), -1)
+    matrix = np.array([*prototypes.values()] or np.zeros((0, DIMENSIONS)), np.float32)
     unit = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
     special = unit - unit.mean(axis=0) if len(unit) > 1 else unit
     special = special / np.maximum(np.linalg.norm(special, axis=1, keepdims=True), 1e-9)
