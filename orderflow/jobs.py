@@ -645,7 +645,7 @@ def token_ledger_stream(spark: SparkSession, data_dir: str, max_files_per_trigge
 
 def order_search_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed search responses re-read through the order search source, paging per
-    seller, run and slice on the executors; a failed page ends its slice."""
+    seller, run and slice on the executors; a failed page is skipped."""
     from orderflow.sources.landed import table_path
     from orderflow.sources import order_search
 
@@ -659,6 +659,6 @@ def order_search_source(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.read.format("order_search")
         .option("landed", table_path(data_dir, "order_pages"))
         .option("slices", json.dumps(slices))
-        .option("on_error", "stop")
+        .option("on_error", "skip")
         .load()
     )

@@ -202,11 +202,3 @@ def run_sync(
         write(merge_lines(synced_items, collapse_lines(I.loadable(written_lines)), as_of), out.order_items),
     )
     return out
-
-
-def read_snapshot(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    return spark.read.schema(ddl).parquet(path)
-
-
-ORDERS_DDL = schemas.ORDERS
-ITEMS_DDL = schemas.ORDER_ITEMS

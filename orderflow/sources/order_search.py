@@ -9,8 +9,12 @@ options, returns ``fetch(seller_id, run_id, slice, offset, limit) ->
 (http_status, body)``; with option ``slices`` (JSON list of [seller, run, slice])
 or a ``slices(options)`` method on the factory giving the partitions.
 
+A page answered with 429 is asked for again (options ``retries``, ``wait_seconds``).
+
 Without a fetcher the source replays responses landed in an ``order_pages``
-table (option ``landed``), so a sync can be re-read through the same source.
+table (option ``landed``), so a sync can be re-read through the same source.  With
+``on_error`` set to ``skip`` a failed page gives one row without an element, and
+reading goes on at the slice's next landed page.
 
     spark.dataSource.register(OrderSearchSource)
     spark.read.format("order_search").option("landed", path_of_order_pages).load()
@@ -58,6 +62,9 @@ class OrderSearchReader(DataSourceReader):
         self.options = dict(options)
         self.page_size = int(self.options.get("page_size", PAGE_SIZE))
         self.on_error = self.options.get("on_error", "fail")
+        # What has landed doesn't change, so only live searches are asked again.
+        self.retries = int(self.options.get("retries", 5)) if "fetcher" in self.options else 0
+        self.wait_seconds = float(self.options.get("wait_seconds", 1))
 
     def partitions(self):
         if "slices" in self.options:
@@ -66,23 +73,34 @@ class OrderSearchReader(DataSourceReader):
             keys = _fetcher(self.options).slices(self.options)
         return [SlicePartition(int(s), int(r), int(c)) for s, r, c in keys]
 
+    def _page(self, fetch, partition: SlicePartition, offset: int):
+        """One page; when the search asks for fewer calls (429), wait longer each time and ask again."""
+        import time
+
+        for attempt in range(self.retries + 1):
+            status, body = fetch(partition.seller_id, partition.run_id, partition.slice, offset, self.page_size)
+            if status != 429 or attempt == self.retries:
+                return status, body
+            time.sleep(self.wait_seconds * 2 ** attempt)
+
     def read(self, partition: SlicePartition):
         fetch = _fetcher(self.options)(self.options)
         offset = 0
         while True:
-            status, body = fetch(partition.seller_id, partition.run_id, partition.slice, offset, self.page_size)
-            if status != 200:
-                if self.on_error == "stop":
-                    yield (partition.seller_id, partition.run_id, partition.slice, offset, status, None, None)
-                    return
-                raise RuntimeError(f"order search failed with {status} at offset {offset}")
+            status, body = self._page(fetch, partition, offset)
             try:
-                doc = json.loads(body) if body else None
+                doc = json.loads(body) if body and status == 200 else None
+                failure = None if status == 200 else f"failed with {status}"
             except ValueError:
-                if self.on_error == "stop":
-                    yield (partition.seller_id, partition.run_id, partition.slice, offset, status, None, None)
+                failure = "is not JSON"
+            if failure and self.on_error != "skip":
+                raise RuntimeError(f"order search page at offset {offset} {failure}")
+            if failure:
+                yield (partition.seller_id, partition.run_id, partition.slice, offset, status, None, None)
+                offset = fetch.landed_after(offset, self.page_size)
+                if offset is None:
                     return
-                raise RuntimeError(f"order search page at offset {offset} is not JSON") from None
+                continue
             results = doc.get("results") if isinstance(doc, dict) else None
             if not isinstance(results, list) or not results:
                 return
@@ -142,6 +160,11 @@ class LandedPages:
                 pages[row["page_offset"]] = row
         return pages
 
+    def landed_after(self, offset, page_size):
+        """The next offset after ``offset`` that the search would ask for and a successful page landed at."""
+        later = [o for o, row in self._pages.items() if o > offset and o % page_size == 0 and row["http_status"] == 200]
+        return min(later, default=None)
+
     def __call__(self, seller_id, run_id, slice_, offset, limit):
         if self._pages is None:
             self._pages = self._load(seller_id, run_id, slice_)

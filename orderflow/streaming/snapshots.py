@@ -76,14 +76,6 @@ def latest(spark: SparkSession, root: str, ddl: str | None = None) -> DataFrame
     return reader.parquet(epoch_path(root, done[-1]))
 
 
-def all_epochs(spark: SparkSession, root: str, ddl: str) -> DataFrame:
-    """Every complete epoch's rows together (for append-style outputs)."""
-    done = epochs(spark, root)
-    if not done:
-        return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(*[epoch_path(root, e) for e in done])
-
-
 def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(epoch_path(root, epoch))
 

@@ -26,11 +26,25 @@ def test_paging_stops_by_total_and_missing_total(spark):
         (1, 10, 1, 50, t, 200, page(None, 50, 50)),
         (2, 11, 0, 0, t, 200, page(80, 50)),
         (2, 11, 0, 50, t, 429, '{"status":429}'),
+        (3, 12, 0, 0, t, 200, page(200, 50)),
+        (3, 12, 0, 50, t, 500, None),
+        (3, 12, 0, 100, t, 200, "{"),
+        (3, 12, 0, 150, t, 200, page(200, 50, 150)),
     ]
     folder = fresh_dir(spark, "search-source")
     spark.createDataFrame(rows, PAGE_DDL).coalesce(1).write.parquet(f"{folder}/order_pages.parquet")
     out = jobs.order_search_source(spark, folder).collect()
     offsets = sorted({(r["seller_id"], r["slice"], r["page_offset"]) for r in out})
-    assert offsets == [(1, 0, 0), (1, 0, 50), (1, 0, 100), (1, 1, 0), (2, 0, 0), (2, 0, 50)]
-    assert sum(1 for r in out if r["element"] is not None) == 50 + 50 + 20 + 50 + 50
-    assert [r["http_status"] for r in out if r["element"] is None] == [429]
+    assert offsets == [(1, 0, 0), (1, 0, 50), (1, 0, 100), (1, 1, 0), (2, 0, 0), (2, 0, 50),
+                       (3, 0, 0), (3, 0, 50), (3, 0, 100), (3, 0, 150)]
+    assert sum(1 for r in out if r["element"] is not None) == 50 + 50 + 20 + 50 + 50 + 100
+    assert sorted(r["http_status"] for r in out if r["element"] is None) == [200, 429, 500]
+
+
+def test_a_live_search_is_asked_again_after_429():
+    from orderflow.sources.order_search import OrderSearchReader, SlicePartition
+
+    answers = iter([(429, None), (429, None), (200, page(2, 2))])
+    reader = OrderSearchReader({"fetcher": "unused:unused", "wait_seconds": "0"})
+    status, body = reader._page(lambda *_: next(answers), SlicePartition(1, 1, 0), 0)
+    assert status == 200 and len(json.loads(body)["results"]) == 2
