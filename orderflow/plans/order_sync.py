@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow import schemas
 from orderflow.operators import items as I
 from orderflow.operators import merge as M
 from orderflow.operators import orders as O
