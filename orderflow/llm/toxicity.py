@@ -10,7 +10,6 @@ themselves out, and the same model then points at the offending ones.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,9 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.common import text_of, unused_name
+from orderflow.llm.common import stored, text_of, unused_name
 
 TRAINING_ROWS = 8_000  # labelled documents that a model is fitted on, at most
+SAMPLE_PARTS = 32  # tasks that share the work on these
 SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 REMEMBERED = 500_000  # words; then the memory is emptied
@@ -69,47 +69,56 @@ class SentenceModel:
         return float(-np.expm1(np.log1p(-np.minimum(each, 1 - 1e-12)).sum())), parts[int(each.argmax())].strip()
 
 
-def _telling(bags: list[list[set[str]]], labels: np.ndarray, least_rows: int) -> list[str]:
-    """Features whose share differs between toxic and clean documents by more than chance would have it."""
-    seen = [Counter(), Counter()]
-    for bag, label in zip(bags, labels):
-        seen[int(label)].update(set().union(*bag) if bag else ())
-    clean, toxic = max(1, int((labels == 0).sum())), max(1, int((labels == 1).sum()))
-    found = []
-    for name in seen[1]:
-        a, b = seen[1][name], seen[0][name]
-        share = (a + b) / (clean + toxic)
-        if a + b >= least_rows and a / toxic - b / clean > 4 * np.sqrt(share * (1 - share) * (1 / toxic + 1 / clean)):
-            found.append(name)
-    return sorted(found)
-
-
-def fit(texts: list[str], labels: np.ndarray, steps: int = 400, rate: float = 0.1, penalty: float = 1e-4) -> SentenceModel:
-    """Fit sentence weights so that the noisy-or over each text's sentences matches its label."""
-    bags = [[set().union(*map(features, set(WORD.findall(s.lower())))) for s in sentences(text)] for text in texts]
-    names = _telling(bags, labels, least_rows=2)
-    number = {name: i for i, name in enumerate(names)}
-    owner, sentence, feature = [], [], []
-    for row, bag in enumerate(bags):
-        for part in bag:
-            if hits := [number[f] for f in part if f in number]:
-                sentence += [len(owner)] * len(hits)
-                feature += hits
-                owner.append(row)
-    if not owner:
-        return SentenceModel({}, 0.0)
-    owner, sentence, feature = map(np.array, (owner, sentence, feature))
-    met = np.unique(owner)
-    y = np.asarray(labels, float)
+def sentence_features(text: str) -> list[set[str]]:
+    """The features of each sentence of ``text``."""
+    return [set().union(*map(features, set(WORD.findall(s.lower())))) for s in sentences(text)]
+
+
+def _telling(sample: DataFrame, clean: int, toxic: int) -> list[str]:
+    """Features whose share among toxic documents exceeds that among clean ones by more than chance would have it."""
+    @F.pandas_udf("array<string>")
+    def of_document(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: sorted(set().union(*sentence_features(text))))
+
+    seen = sample.select("label", F.explode(of_document("text")).alias("feature")).groupBy("feature").agg(
+        F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b"))
+    a, b = F.col("a"), F.col("b")
+    share = (a + b) / (clean + toxic)
+    noise = F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
+    return sorted(row["feature"] for row in seen.where((a + b >= 2) & (a / toxic - b / clean > 4 * noise)).collect())
+
+
+def _hits(sample: DataFrame, names: list[str]) -> pd.DataFrame:
+    """One row for each sentence with features in ``names``: document, label and the features' places in ``names``."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = {name: i for i, name in enumerate(names)}
+        for batch in batches:
+            yield pd.DataFrame(
+                [(id_, label, place, hits) for id_, label, text in zip(batch["id"], batch["label"], batch["text"])
+                 for place, part in enumerate(sentence_features(text)) if (hits := sorted(number[f] for f in part & number.keys()))],
+                columns=["id", "label", "place", "hits"])
+
+    return sample.select("id", "label", "text").mapInPandas(
+        find, "id string, label int, place int, hits array<int>").toPandas().sort_values(["id", "place"])
+
+
+def fit(hits: pd.DataFrame, names: list[str], documents: int, steps: int = 400, rate: float = 0.1,
+        penalty: float = 1e-4) -> SentenceModel:
+    """Fit sentence weights so that the noisy-or over each document's sentences matches its label.
+
+    ``documents`` counts all documents, those without any of the features included."""
+    owner, found = pd.factorize(hits["id"])
+    y = hits.groupby(owner)["label"].first().to_numpy(float)
+    sentence = np.repeat(np.arange(len(hits)), hits["hits"].map(len))
+    feature = np.concatenate(hits["hits"].to_list())
     theta, mean, square = np.zeros(len(names) + 1), 0.0, 0.0
     theta[-1] = -2.0
     for step in range(1, steps + 1):
         z = np.bincount(sentence, theta[feature], len(owner)) + theta[-1]
-        calm = np.bincount(owner, np.logaddexp(0, z), len(y))  # minus the logarithm of "no sentence offends"
+        calm = np.bincount(owner, np.logaddexp(0, z), len(found))  # minus the logarithm of "no sentence offends"
         slope = np.where(y > 0, -1 / np.expm1(np.maximum(calm, 1e-6)), 1.0)
-        slope[np.setdiff1d(np.arange(len(y)), met)] = 0
         by_sentence = slope[owner] / (1 + np.exp(-z))
-        gradient = np.append(np.bincount(feature, by_sentence[sentence], len(names)), by_sentence.sum()) / len(y)
+        gradient = np.append(np.bincount(feature, by_sentence[sentence], len(names)), by_sentence.sum()) / documents
         gradient += penalty * theta
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         theta -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-9)
@@ -120,13 +129,23 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "toxic", most_rows: int = TRAINING_ROWS) -> SentenceModel:
     """Fit a model on at most ``most_rows`` labelled documents, chosen by the hash of their id.
 
-    Rows without an id or a label are left out.  Without labels of both kinds no
-    sentence offends."""
-    chosen = (labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("labelled_id"), F.col(label_col).alias("label"))
+    Texts stay on the executors; only the features that tell toxic documents apart and
+    the sentences that have some come to the driver.  Rows without an id or a label are
+    left out.  An id with both labels counts as toxic, and of several texts with one id
+    the first in order counts.  Without labels of both kinds no sentence offends."""
+    chosen = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+              .groupBy(F.col(id_col).cast("string").alias("labelled_id")).agg(F.max(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most_rows))
-    rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).join(
-        F.broadcast(chosen), F.col("id") == F.col("labelled_id")).select("text", "label").toPandas()  # most_rows at most
-    return fit(rows["text"].tolist(), rows["label"].to_numpy())
+    sample = stored(docs.select(F.col(id_col).cast("string").alias("id"), text_of(text_col).alias("text"))
+                    .join(F.broadcast(chosen), F.col("id") == F.col("labelled_id"))
+                    .repartition(SAMPLE_PARTS, "id")
+                    .groupBy("id", "label").agg(F.min("text").alias("text")))
+    count = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
+    if len(count) < 2:
+        return SentenceModel({}, 0.0)
+    names = _telling(sample, count[0], count[1])
+    hits = _hits(sample, names) if names else pd.DataFrame()
+    return fit(hits, names, sum(count.values())) if len(hits) else SentenceModel({}, 0.0)
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel, text_col: str = "text", score_col: str = "score",

@@ -1,11 +1,10 @@
 """Held-out accuracy of language identification and toxicity scores, and odd rows."""
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from orderflow.llm.language_id import identify, language_prototypes
 from orderflow.llm.queries import document_languages, document_toxicity
-from orderflow.llm.toxicity import fit, score_toxicity
+from orderflow.llm.toxicity import score_toxicity, train
 
 
 def test_languages_of_held_out_documents(spark, corpus):
@@ -32,10 +31,14 @@ def test_the_offending_sentence_is_found(spark, odd_docs, no_docs):
     # Made-up texts: the word "vile" stands for an insult.
     clean = [f"A calm day {i}. The sun is out. We walk." for i in range(40)]
     toxic = [f"A calm day {i}. You are vile {i}. We walk." for i in range(20)]
-    model = fit(clean + toxic, np.array([0] * 40 + [1] * 20))
+    docs = spark.createDataFrame(list(enumerate(clean + toxic)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i >= 40)) for i in range(60)] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    model = train(docs.union(docs.limit(5)), labels)
     score, sentence = model.score("We walk. The sun is out. They are vile! A calm day.")
     assert score > 0.5 and sentence == "They are vile"
     assert model.score("We walk. The sun is out.")[0] < 0.5
     assert {r["score"] for r in score_toxicity(odd_docs, model).collect()} == {0.0}
     assert score_toxicity(no_docs, model).count() == 0
-    assert fit([], np.array([])).score("vile") == (0.0, None)
+    for few in (labels.limit(0), labels.where("toxic = 0")):
+        assert train(docs, few).score("vile") == (0.0, None)
+    assert train(no_docs, labels).score("vile") == (0.0, None)
