@@ -80,16 +80,18 @@ def ok_pages(order_pages: DataFrame) -> DataFrame:
     )
 
 
-def elements(order_pages: DataFrame) -> DataFrame:
+def elements(order_pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of each usable page's ``results`` array, with its position.
 
+    With ``keep_empty``, a page without elements gives one row whose pos and e are null.
     Columns: seller_id, run_id, slice, page_offset, fetched_at, pos, e (variant)."""
     pages = ok_pages(order_pages)
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     return pages.select(
         "seller_id",
         *PAGE_KEY,
         "fetched_at",
-        F.posexplode(J.as_array(J.member("doc", "$.results"))).alias("pos", "e"),
+        explode(J.as_array(J.member("doc", "$.results"))).alias("pos", "e"),
     )
 
 

@@ -1,11 +1,11 @@
 """The order sync applied incrementally to newly landed search pages.
 
-State is the collapse of every delivery seen so far, kept per order (and per
-line key) with the arrival key of the row that set each side.  A new
-micro-batch is collapsed, combined with the previous state by arrival key --
-so a late page of an earlier run never overrides a later run -- and the next
-orders and lines tables are merged from the stored tables and that state.
-Identical landed rows collapse to the same state, so they count once.
+Every micro-batch appends its typed elements to a log.  Where a page has landed
+several times, its latest copy counts and earlier ones are withdrawn.  Only the
+orders on pages of the micro-batch, in whichever copy, are collapsed again from the
+log; the state keeps the result for each order and line, and the next tables are
+merged from the stored tables and that state.  So neither the order in which pages
+land nor their split into micro-batches matters.
 """
 
 from __future__ import annotations
@@ -48,26 +48,37 @@ def line_state(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*ITEM_KEY).agg(F.max(F.struct(arrival, *ITEM_VALUES)).alias("l"))
 
 
-def combine(prev: DataFrame | None, new: DataFrame, keys, sides, batch_time: _dt.datetime,
-            null_safe=()) -> DataFrame:
-    """Combine state by arrival key and stamp ``changed_at`` on keys whose state moved."""
+def touched_orders(log: DataFrame, epoch: int) -> DataFrame:
+    """Ids of the orders on any copy of the pages that landed in ``epoch``."""
+    pages = log.filter(F.col("epoch") == epoch).select(F.struct(*P.PAGE_KEY).alias("landed")).distinct()
+    rows = O.accepted(log).select("order_id", F.struct(*P.PAGE_KEY).alias("page"))
+    return rows.join(pages, F.col("page").eqNullSafe(F.col("landed")), "left_semi").select("order_id").distinct()
+
+
+def current_elements(log: DataFrame, orders: DataFrame) -> DataFrame:
+    """The accepted elements of ``orders`` on the latest copy of each page."""
+    copy = F.struct("fetched_at", "epoch")
+    latest = log.groupBy(F.struct(*P.PAGE_KEY).alias("latest_page")).agg(F.max(copy).alias("latest_copy"))
+    rows = O.accepted(log).join(orders, "order_id", "left_semi")
+    same = F.struct(*P.PAGE_KEY).eqNullSafe(F.col("latest_page")) & copy.eqNullSafe(F.col("latest_copy"))
+    return rows.join(latest, same, "left_semi")
+
+
+def replace(prev: DataFrame | None, new: DataFrame, touched: DataFrame, keys, sides, batch_time: _dt.datetime) -> DataFrame:
+    """The previous state with the rows of ``touched`` orders replaced by ``new``.
+
+    ``changed_at`` becomes ``batch_time`` where a row is new or differs from the one before."""
+    now = F.lit(batch_time).cast("timestamp_ntz")
     if prev is None:
-        return new.withColumn("changed_at", F.lit(batch_time).cast("timestamp_ntz"))
-    aggs = [(F.min if s == "f" else F.max)(F.col(s)).alias(s) for s in sides]
-    merged = prev.drop("changed_at").unionByName(new).groupBy(*keys).agg(*aggs)
-    old = prev.select(*[F.col(k).alias(f"_o_{k}") for k in keys], *[F.col(s).alias(f"_o_{s}") for s in sides], "changed_at")
-    cond = None
+        return new.withColumn("changed_at", now)
+    old = prev.join(touched, "order_id", "left_semi").select(*[F.col(c).alias(f"_o_{c}") for c in [*keys, *sides]], "changed_at")
+    same_key, same = F.lit(True), F.col("changed_at").isNotNull()
     for k in keys:
-        c = merged[k].eqNullSafe(old[f"_o_{k}"]) if k in null_safe else merged[k] == old[f"_o_{k}"]
-        cond = c if cond is None else cond & c
-    joined = merged.join(old, cond, "left")
-    same = F.lit(True)
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
     for s in sides:
         same = same & F.col(s).eqNullSafe(F.col(f"_o_{s}"))
-    stamp = F.when(F.col("changed_at").isNotNull() & same, F.col("changed_at")).otherwise(
-        F.lit(batch_time).cast("timestamp_ntz")
-    )
-    return joined.select(*keys, *sides, stamp.alias("changed_at"))
+    again = new.join(old, same_key, "left").select(*keys, *sides, F.when(same, F.col("changed_at")).otherwise(now).alias("changed_at"))
+    return prev.join(touched, "order_id", "left_anti").unionByName(again)
 
 
 def orders_from_state(synced_orders: DataFrame, state: DataFrame) -> DataFrame:
@@ -101,24 +112,26 @@ def run(spark: SparkSession, pages_stream: DataFrame, order_details: DataFrame,
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch_time = _now()
-        typed = O.typed(P.elements(batch), as_of)
-        typed_path = SN.epoch_path(out.path("_typed"), epoch)
-        typed.write.mode("overwrite").parquet(typed_path)
-        typed = spark.read.parquet(typed_path)
-        accepted = O.accepted(typed)
-        SN.write_epoch(typed.filter(F.col("reject_reason").isNotNull()).select(*ARRIVAL, "seller_id", "reject_reason", "raw_json"),
-                       out.path("order_rejects"), epoch)
+        # A page without elements is logged as well, since it may withdraw an earlier copy.
+        SN.write_epoch(O.typed(P.elements(batch, keep_empty=True), as_of).drop("e"), out.path("_typed"), epoch)
+        log = SN.up_to(spark, out.path("_typed"), epoch)
+        rejected = log.filter((F.col("epoch") == epoch) & F.col("pos").isNotNull() & F.col("reject_reason").isNotNull())
+        SN.write_epoch(rejected.select(*ARRIVAL, "seller_id", "reject_reason", "raw_json"), out.path("order_rejects"), epoch)
+
+        SN.write_epoch(touched_orders(log, epoch), out.path("_touched"), epoch)
+        touched = spark.read.parquet(SN.epoch_path(out.path("_touched"), epoch))
+        accepted = current_elements(log, touched)
         lines = I.order_lines(accepted, details)
         SN.write_epoch(I.quarantined(lines), out.path("line_rejects"), epoch)
 
         prev_orders = SN.previous(spark, out.path("order_state"), epoch)
-        state = combine(prev_orders, order_state(accepted.select(*ARRIVAL, *O.ORDER_ROW)), ["order_id"], ["f", "l"], batch_time)
+        state = replace(prev_orders, order_state(accepted.select(*ARRIVAL, *O.ORDER_ROW)), touched, ["order_id"], ["f", "l"], batch_time)
         SN.write_epoch(state, out.path("order_state"), epoch)
         state = SN.latest(spark, out.path("order_state"))
         SN.write_epoch(orders_from_state(synced_orders, state), out.path("orders"), epoch)
 
         prev_lines = SN.previous(spark, out.path("line_state"), epoch)
-        lstate = combine(prev_lines, line_state(I.loadable(lines)), ITEM_KEY, ["l"], batch_time, null_safe=["variation_id"])
+        lstate = replace(prev_lines, line_state(I.loadable(lines)), touched, ITEM_KEY, ["l"], batch_time)
         SN.write_epoch(lstate, out.path("line_state"), epoch)
         lstate = SN.latest(spark, out.path("line_state"))
         SN.write_epoch(items_from_state(synced_items, lstate), out.path("order_items"), epoch)

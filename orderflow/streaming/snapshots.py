@@ -68,6 +68,12 @@ def previous(spark: SparkSession, root: str, epoch: int, ddl: str | None = None)
     return reader.parquet(epoch_path(root, earlier[-1]))
 
 
+def up_to(spark: SparkSession, root: str, epoch: int) -> DataFrame:
+    """The rows of all complete epochs up to ``epoch``, which a column ``epoch`` tells apart."""
+    paths = [epoch_path(root, e) for e in epochs(spark, root) if e <= epoch]
+    return spark.read.option("basePath", root).parquet(*paths)
+
+
 def latest(spark: SparkSession, root: str, ddl: str | None = None) -> DataFrame | None:
     done = epochs(spark, root)
     if not done:

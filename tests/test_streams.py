@@ -1,6 +1,8 @@
 """Streaming jobs equal their batch jobs, across micro-batch splits and restarts."""
 
 import pytest
+from conftest import page_rows
+from pyspark.sql import functions as F
 
 from orderflow import jobs, schemas
 from orderflow.session import fresh_dir, prepare
@@ -50,9 +52,22 @@ def test_orders_stream_resumes_after_stop(spark, split_dir):
     assert without(resumed, "synced_at") == without(jobs.orders_sync(spark, split_dir), "synced_at")
 
 
-def test_triage_stream_equals_batch(spark, split_dir):
-    from pyspark.sql import functions as F
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_a_page_landed_again_withdraws_its_earlier_copy(spark, sf001, newest_first):
+    # Made-up orders: the second copy of the first page has another status and lacks order -2; that of the second page is empty.
+    first = page_rows(spark, [{"id": -1, "status": "zeta"}, {"id": -2}], [{"id": -3}])
+    again = page_rows(spark, [{"id": -1, "status": "alpha"}], []).withColumn("fetched_at", F.expr("fetched_at + interval 1 hour"))
+    t = {n: read_table(spark, sf001, n) for n in TABLES}
+    staged, out = fresh_dir(spark, "landed-again"), OS.new_output(spark)
+    for pages in (again, first) if newest_first else (first, again):
+        pages.coalesce(1).write.mode("append").parquet(f"{staged}/order_pages.parquet")
+        OS.run(spark, SN.stream_table(spark, staged, "order_pages"), t["order_details"], t["seller_profiles"],
+               t["synced_orders"], t["synced_order_items"], out)
+    got = OS.current_orders(spark, out, t["synced_orders"]).where("order_id < 0")
+    assert [(r["order_id"], r["status"]) for r in got.collect()] == [(-1, "alpha")]
+
 
+def test_triage_stream_equals_batch(spark, split_dir):
     got = jobs.response_triage_stream(spark, split_dir, max_files_per_trigger=1)
     triage = jobs.response_triage(spark, split_dir).filter(F.col("source") == "order_pages")
     want = triage.groupBy(F.split("ref", "/")[0].cast("bigint").alias("seller_id"),
