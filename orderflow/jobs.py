@@ -194,8 +194,14 @@ def item_batch_collapse(spark: SparkSession, data_dir: str, as_of: _dt.datetime
     return SYNC.collapse_lines(I.loadable(_all_lines(_tables(spark, data_dir), as_of)))
 
 
-def _runs_since(t: Landed, cutoff: _dt.datetime) -> DataFrame:
-    return P.run_starts(t.order_pages).filter(F.col("run_started_at") >= F.lit(cutoff)).select("run_id")
+def _pages_since(t: Landed, cutoff: _dt.datetime) -> DataFrame:
+    """Pages of the runs started since ``cutoff``.
+
+    Such a run has no earlier page, so the scan skips older row groups."""
+    start = F.lit(cutoff).cast("timestamp_ntz")
+    runs = P.run_starts(t.order_pages).filter(F.col("run_started_at") >= start).select("run_id")
+    recent = t.order_pages.filter((F.col("fetched_at") >= start) | F.col("fetched_at").isNull())
+    return recent.join(runs, "run_id", "left_semi")
 
 
 def orders_upsert(
@@ -203,8 +209,7 @@ def orders_upsert(
 ) -> DataFrame:
     """Orders of the runs started since ``cutoff``, merged into the stored orders."""
     t = _tables(spark, data_dir)
-    pages = t.order_pages.join(_runs_since(t, cutoff), "run_id", "left_semi")
-    normalized = O.normalize(P.elements(pages), as_of)
+    normalized = O.normalize(P.elements(_pages_since(t, cutoff)), as_of)
     batch = SYNC.collapse_orders(normalized).drop("first_arrival", "last_arrival", "deliveries")
     return SYNC.merge_orders(t.synced_orders, batch, as_of)
 
@@ -214,8 +219,7 @@ def order_items_upsert(
 ) -> DataFrame:
     """Lines of the runs started since ``cutoff``, merged into the stored lines."""
     t = _tables(spark, data_dir)
-    pages = t.order_pages.join(_runs_since(t, cutoff), "run_id", "left_semi")
-    accepted = O.accepted(O.typed(P.elements(pages), as_of))
+    accepted = O.accepted(O.typed(P.elements(_pages_since(t, cutoff)), as_of))
     details = I.detail_latest(t.order_details)
     lines = I.loadable(I.order_lines(accepted, details))
     return SYNC.merge_lines(t.synced_order_items, SYNC.collapse_lines(lines), as_of)

@@ -38,3 +38,21 @@ def test_branches_read_the_checkpointed_elements(spark, sf001, name):
     plan = plan_text(getattr(jobs, name)(spark, sf001))
     assert "order_pages" not in plan
     assert "Scan ExistingRDD" in plan or "ExistingRDD" in plan
+
+
+@pytest.mark.parametrize("name", ["orders_upsert", "order_items_upsert"])
+def test_upserts_skip_pages_from_before_the_cutoff(spark, sf001, name):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert "Or(GreaterThanOrEqual(fetched_at," in plan
+
+
+def test_pages_of_recent_runs_equal_a_plain_reading(spark, odd):
+    tables, cutoff = jobs._tables(spark, odd), jobs.UPSERT_CUTOFF
+    pages = tables.order_pages.drop("body")
+    rows, starts = pages.collect(), {}
+    for row in rows:
+        if row["fetched_at"] is not None:
+            starts[row["run_id"]] = min(row["fetched_at"], starts.get(row["run_id"], row["fetched_at"]))
+    want = [tuple(row) for row in rows if row["run_id"] is not None and row["run_id"] in starts and starts[row["run_id"]] >= cutoff]
+    got = [tuple(row) for row in jobs._pages_since(tables, cutoff).select(*pages.columns).collect()]
+    assert 0 < len(got) < len(rows) and sorted(map(str, got)) == sorted(map(str, want))
