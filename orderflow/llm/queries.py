@@ -11,6 +11,9 @@ from orderflow.llm.exact_dedup import exact_groups
 from orderflow.llm.language_id import fold, identify, language_prototypes
 from orderflow.llm.mixing import mix
 from orderflow.llm.near_dedup import near_groups
+from orderflow.llm.quality import score_quality
+from orderflow.llm.quality import train as train_quality
+from orderflow.llm.search import search
 from orderflow.llm.sharding import assign_shards
 from orderflow.llm.token_counts import count_tokens
 from orderflow.llm.toxicity import score_toxicity, train
@@ -59,6 +62,19 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
                                               (F.col("score") >= 0.5).cast("int").alias("predicted"), "worst_sentence")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely is every document of good quality?  A third of the labels is held out."""
+    docs, held_out = table(spark, data_dir, "documents").select("doc_id", "text"), fold("doc_id", 3) == 1
+    weights = train_quality(docs, table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs, weights).select("doc_id", held_out.alias("held_out"), "score",
+                                               (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which 50 documents match each benchmark item best?"""
+    return search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens has every document, and is it too long for one training example?"""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")

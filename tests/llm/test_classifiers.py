@@ -1,9 +1,10 @@
-"""Held-out accuracy of language identification and toxicity scores, and odd rows."""
+"""Held-out accuracy of language, toxicity and quality scores, and odd rows."""
 
 from pyspark.sql import functions as F
 
 from orderflow.llm.language_id import identify, language_prototypes
-from orderflow.llm.queries import document_languages, document_toxicity
+from orderflow.llm import quality
+from orderflow.llm.queries import document_languages, document_quality, document_toxicity
 from orderflow.llm.toxicity import score_toxicity, train
 
 
@@ -21,10 +22,37 @@ def test_languages_of_odd_rows(odd_docs, no_docs):
     assert language_prototypes(no_docs) == {} and identify(no_docs, {}).count() == 0
 
 
+def caught_and_flagged(judged, labels, label):
+    """Of the held-out documents, the shares of those labelled 1 and of those labelled 0 that were predicted as 1."""
+    rows = judged.where("held_out").join(labels, "doc_id").groupBy(label).agg(F.avg("predicted").alias("share")).collect()
+    share = {r[label]: r["share"] for r in rows}
+    return share[1], share[0]
+
+
 def test_toxicity_of_held_out_documents(spark, corpus):
     labels = spark.read.parquet(f"{corpus}/labels.parquet")
-    rows = document_toxicity(spark, corpus).where("held_out").join(labels, "doc_id").collect()
-    assert sum(r["predicted"] == r["toxic"] for r in rows) / len(rows) > 0.9
+    caught, flagged = caught_and_flagged(document_toxicity(spark, corpus), labels, "toxic")
+    assert caught >= 0.6 and flagged <= 0.02
+
+
+def test_quality_of_held_out_documents(spark, corpus):
+    labels = spark.read.parquet(f"{corpus}/labels.parquet")
+    kept_good, kept_bad = caught_and_flagged(document_quality(spark, corpus), labels, "quality")
+    assert kept_good >= 0.97 and kept_bad <= 0.1
+
+
+def test_quality_of_odd_rows(spark, odd_docs, no_docs):
+    # Made-up texts: good ones are sentences, bad ones are littered with signs.
+    texts = [f"A calm day {i} and the sun is out." for i in range(60)] + [f"A ### calm ### day {i} ###" for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 60)) for i in range(90)] + [(None, 1), (3, None), (4, 7)], "doc_id long, quality int")
+    weights = quality.train(docs.union(docs.limit(5)), labels)
+    scores = {r["text"]: r["score"] for r in quality.score_quality(docs, weights).collect()}
+    assert all((scores[t] >= 0.5) == (i < 60) for i, t in enumerate(texts))
+    odd = {r["doc_id"]: r["score"] for r in quality.score_quality(odd_docs, weights).collect()}
+    assert odd[0] == odd[1] and all(0 <= s <= 1 for s in odd.values()) and quality.score_quality(no_docs, weights).count() == 0
+    for unlabelled in (quality.train(docs, labels.limit(0)), quality.train(no_docs, labels)):
+        assert {r["score"] for r in quality.score_quality(odd_docs, unlabelled).collect()} == {0.5}
 
 
 def test_the_offending_sentence_is_found(spark, odd_docs, no_docs):
