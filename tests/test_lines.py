@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from conftest import page_rows
+from tests_support import page_rows
 from orderflow import AS_OF
 from orderflow.operators import items as I
 from orderflow.operators import orders as O

@@ -1,7 +1,7 @@
 """Streaming jobs equal their batch jobs, across micro-batch splits and restarts."""
 
 import pytest
-from conftest import page_rows
+from tests_support import page_rows
 from pyspark.sql import functions as F
 
 from orderflow import jobs, schemas
