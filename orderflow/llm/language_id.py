@@ -59,14 +59,14 @@ class Profiler:
     def triples(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Number of the text, letter triple and count, for the distinct triples of each text in turn."""
         codes = self.codes[np.frombuffer("\0".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)]
+        # A triple belongs to the text of its middle letter; the gaps around a text serve both neighbours.
         owner = np.repeat(np.arange(len(texts) + 1), [1, *(len(t) + 1 for t in texts)]) - 1
-        owner[0] = 0
         keep = np.ones(len(codes), bool)
-        keep[1:] = (codes[1:] > 0) | (codes[:-1] > 0) | (owner[1:] != owner[:-1])  # one gap between words
+        keep[1:] = (codes[1:] > 0) | (codes[:-1] > 0)  # one gap between words
         codes, owner = codes[keep].astype(np.int64), owner[keep]
         triple = codes[:-2] * LETTERS ** 2 + codes[1:-1] * LETTERS + codes[2:]
-        inside = (owner[:-2] == owner[2:]) & (codes[1:-1] > 0)
-        found, counts = np.unique(owner[:-2][inside] * LETTERS ** 3 + triple[inside], return_counts=True)
+        inside = codes[1:-1] > 0
+        found, counts = np.unique(owner[1:-1][inside] * LETTERS ** 3 + triple[inside], return_counts=True)
         return found // LETTERS ** 3, found % LETTERS ** 3, counts.astype(np.float32)
 
     def profiles(self, texts: list[str]) -> np.ndarray:

@@ -16,12 +16,13 @@ from orderflow.llm.common import small_side, stored, text_of, unused_name
 
 SEED = 20_240_613
 TEMPERATURE = 0.7
+MOST_RATE = 64  # of one draw; for a larger rate, several draws are added up
 
 
 def poisson_table(rate: Column) -> Column:
     """Cumulative probabilities P(X <= 0), P(X <= 1), … of a Poisson variable, until the rest is below 1e-15.
 
-    Probabilities are added up from their logarithms, so large rates don't underflow."""
+    Probabilities are added up from their logarithms, so that they don't underflow."""
     last = F.ceil(rate + 10 * F.sqrt(rate) + 20).cast("int")
     zero = F.struct((-rate).alias("log_p"), F.array(F.exp(-rate)).alias("up_to"))
 
@@ -33,6 +34,18 @@ def poisson_table(rate: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), last), zero, add, lambda state: state["up_to"])
 
 
+def poisson_draw(up_to: Column, draws: Column, row: Column) -> Column:
+    """The sum of ``draws`` Poisson numbers, looked up in the table ``up_to`` by the hash ``row``.
+
+    A sum of Poisson numbers is one with the sum of their rates, so any rate needs a short table only."""
+    def one(hashed: Column) -> Column:
+        uniform = F.shiftrightunsigned(hashed, 11) * F.lit(2.0 ** -53)
+        return F.size(F.filter(up_to, lambda p: p <= uniform))
+
+    more = F.aggregate(F.sequence(F.lit(2), draws), F.lit(0), lambda total, i: total + one(F.xxhash64(row, i)))
+    return one(row) + F.when(draws > 1, more).otherwise(0)
+
+
 def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = TEMPERATURE,
                  source_col: str = "source", text_col: str = "text") -> DataFrame:
     """Per source: its ``characters``, ``target`` share and mean repetition ``rate``.
@@ -64,14 +77,13 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, temperature: f
     1.  Rows of equal id and text draw the same number.  A null id draws by the
     text alone.  An empty table gives an empty result.
     """
-    names = {n: unused_name(docs, n) for n in ("rate_of", "up_to", "copy", "order")}
+    names = {n: unused_name(docs, n) for n in ("rate_of", "draws", "up_to", "copy", "order")}
+    draws = F.ceil(F.col("rate") / MOST_RATE).cast("int")
     rates = small_side(source_rates(docs, weights, temperature, source_col, text_col).where("rate > 0").select(
-        F.col("source").alias(names["rate_of"]), poisson_table(F.col("rate")).alias(names["up_to"])))
+        F.col("source").alias(names["rate_of"]), draws.alias(names["draws"]), poisson_table(F.col("rate") / draws).alias(names["up_to"])))
     row = F.xxhash64(F.lit(seed), F.coalesce(F.col(id_col).cast("string"), text_of(text_col)))
-    uniform = F.shiftrightunsigned(row, 11) * F.lit(2.0 ** -53)
-    draws = F.size(F.filter(names["up_to"], lambda p: p <= uniform))
     copies = docs.join(rates, F.col(source_col).eqNullSafe(F.col(names["rate_of"])))
-    copies = copies.withColumn(names["copy"], draws).where(F.col(names["copy"]) > 0)
+    copies = copies.withColumn(names["copy"], poisson_draw(F.col(names["up_to"]), F.col(names["draws"]), row)).where(F.col(names["copy"]) > 0)
     copies = copies.withColumn(names["copy"], F.explode(F.sequence(F.lit(1), names["copy"])))
     order = F.xxhash64(F.lit(seed + 1), row, names["copy"])
     shuffled = copies.withColumn(names["order"], order).repartition(names["order"]).sortWithinPartitions(names["order"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from orderflow.llm.language_id import identify, language_prototypes
+from orderflow.llm.language_id import Profiler, identify, language_prototypes
 from orderflow.llm import quality
 from orderflow.llm.queries import document_languages, document_quality, document_toxicity
 from orderflow.llm.toxicity import score_toxicity, train
@@ -14,6 +14,14 @@ def test_languages_of_held_out_documents(spark, corpus):
     assert right > 0.97
 
 
+def test_a_profile_does_not_depend_on_the_neighbours():
+    texts = ["a", "a", "hello world", "", " b", "12", "hello world", "é!", "a"]
+    profiler = Profiler()
+    together = profiler.profiles(texts)
+    assert all((profiler.profiles([t])[0] == row).all() for t, row in zip(texts, together))
+    assert [bool(row.any()) for row in together] == [any(map(str.isalpha, t)) for t in texts]
+
+
 def test_languages_of_odd_rows(odd_docs, no_docs):
     for prototypes in (language_prototypes(odd_docs), {}):
         rows = {r["doc_id"]: r for r in identify(odd_docs, prototypes).collect()}

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from orderflow.llm.fingerprints import fingerprints, likeness
-from orderflow.llm.mixing import mix, source_rates
+from orderflow.llm.mixing import mix, poisson_draw, poisson_table, source_rates
 from orderflow.llm.sharding import assign_shards, plan_moves, read_slot_map, rebalance, with_slots
 from orderflow.llm.warc import read_archives, write_archives
 
@@ -31,6 +31,10 @@ def test_rebalancing_moves_few_slots_and_keeps_old_versions(spark, corpus, tmp_p
     old, new = ({r["virtual_slot"]: r["shard"] for r in read_slot_map(spark, path, v).collect()} for v in (1, 2))
     moved = sum(old[s] != new[s] for s in old)
     assert 0 < moved < len(old) / 4 and set(new.values()) == set(range(9))
+    # The next table goes by the new map, slots that were empty included, and no version is written again.
+    again = assign_shards(docs.withColumn("doc_id", F.col("doc_id") + 10_000), path, 9)
+    assert again.count() == docs.count() and {(r["map_version"], new[r["virtual_slot"]] == r["shard"]) for r in again.collect()} == {(2, True)}
+    assert len(new) == 4096 and read_slot_map(spark, path, 1).count() == 4096
     assert plan_moves({}, 4) == {} and plan_moves({5: 1}, 1) == {5: 0}
 
 
@@ -47,6 +51,17 @@ def test_mixture_follows_the_weights(spark, no_docs, odd_docs):
     assert mix(no_docs).count() == source_rates(no_docs).count() == 0
 
 
+def test_a_tiny_source_can_be_repeated_any_number_of_times(spark):
+    docs = spark.range(4_000).selectExpr("id doc_id", "'same length' text", "if(id < 2, 'tiny', 'large') source")
+    copies = Counter(r["doc_id"] for r in mix(docs, {"tiny": 49, "large": 1}).where("source = 'tiny'").collect())
+    # The rate is 1,960, so the counts lie within five standard deviations of it.
+    assert len(copies) == 2 and all(abs(n - 1960) < 5 * 1960 ** 0.5 for n in copies.values())
+    rate = F.lit(200.0)
+    drawn = [r[0] for r in spark.range(20_000).select(poisson_draw(poisson_table(rate / 4), F.lit(4), F.xxhash64("id"))).collect()]
+    mean = sum(drawn) / len(drawn)
+    assert abs(mean - 200) < 0.5 and abs(sum((d - mean) ** 2 for d in drawn) / len(drawn) - 200) < 10
+
+
 def test_likeness_is_the_weighted_jaccard_similarity(spark, odd_docs):
     # Words a0..a59 occur twice in one text and once in the other; b0..b39 only in one.
     one = " ".join(f"a{i} a{i}" for i in range(60))
