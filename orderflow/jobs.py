@@ -9,7 +9,6 @@ session's checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ from orderflow.operators import tokens as TK
 from orderflow.plans import billing_sync as BS
 from orderflow.plans import ledger_sync as LS
 from orderflow.plans import order_sync as SYNC
+from orderflow.plans import search_replay as SR
 from orderflow.plans import token_sync as TS
 from orderflow.schemas import ARRIVAL
 from orderflow.session import AS_OF, checkpointed, fresh_dir, prepare
@@ -648,21 +648,13 @@ def token_ledger_stream(spark: SparkSession, data_dir: str, max_files_per_trigge
 
 
 def order_search_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed search responses re-read through the order search source, paging per
-    seller, run and slice on the executors; a failed page is skipped."""
-    from orderflow.sources.landed import table_path
-    from orderflow.sources import order_search
+    """Orders of the landed search responses, read through the order search source.
 
-    prepare(spark)
-    order_search.register(spark)
-    # One partition per landed (seller, run, slice): the distinct keys are found by
-    # a Spark scan, and only that planning list reaches the driver.
-    keys = _tables(spark, data_dir).order_pages.select("seller_id", "run_id", "slice").distinct()
-    slices = sorted((r["seller_id"], r["run_id"], r["slice"]) for r in keys.collect())
-    return (
-        spark.read.format("order_search")
-        .option("landed", table_path(data_dir, "order_pages"))
-        .option("slices", json.dumps(slices))
-        .option("on_error", "skip")
-        .load()
-    )
+    A failed page gives one row without an element."""
+    rows = SR.read_landed(spark, _tables(spark, data_dir).order_pages)
+    return rows.filter(F.col("stop").isNull()).drop("stop", "pages_read", "orders", "unread_offsets")
+
+
+def order_search_source_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each landed slice of the order search stopped, against the pages that its total calls for."""
+    return SR.replay(spark, _tables(spark, data_dir).order_pages)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow import schemas
+from orderflow.session import fresh_dir
 
 # Namespaces a browser may open: the staging and core layers and the stored
 # marketplace tables.
@@ -25,6 +26,13 @@ TABLE_KEYS = {
     "synced_order_items": ["order_id", "item_id", "variation_id"],
     "token_ledger": ["seller_id"],
     "state_ledger": ["state_hash"],
+    "order_lines": ["order_id", "item_id", "variation_id"],
+}
+
+# Reporting views of a namespace, as queries over its tables ({ns}).
+VIEWS = {
+    "order_lines": """SELECT i.*, o.seller_id, o.status, o.date_created
+        FROM {ns}.synced_order_items i LEFT JOIN {ns}.synced_orders o ON o.order_id = i.order_id""",
 }
 
 
@@ -80,3 +88,54 @@ def page_of(df: DataFrame, keys: Sequence[str], offset: int, limit: int) -> Data
     if offset:
         ordered = ordered.offset(offset)
     return ordered.limit(limit)
+
+
+class Namespace:
+    """Stored tables and reporting views registered in Spark's catalogue, to be listed and opened by name."""
+
+    def __init__(self, spark: SparkSession, name: str = DEFAULT_NAMESPACE, allowed: Sequence[str] = ALLOWED_NAMESPACES):
+        check_name(name, "any", allowed)
+        self.spark, self.name, self.allowed = spark, name, tuple(allowed)
+
+    def register(self, folder: str, tables: Sequence[str], views: Mapping[str, str] = VIEWS) -> None:
+        """Register ``{folder}/{table}.parquet`` for every name in ``tables``, and the views over them.
+
+        An earlier registration of the same name is replaced.  Its data stays: only tables
+        that Spark keeps no data of are ever replaced."""
+        spark = self.spark
+        for name in (*tables, *views):
+            check_name(self.name, name, self.allowed)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION '{fresh_dir(spark, self.name)}'")
+        for table in tables:
+            known = f"{self.name}.{table}"
+            if spark.catalog.tableExists(known):
+                if spark.catalog.getTable(known).tableType != "EXTERNAL":
+                    raise ValueError(f"{known} is not a registered folder and stays as it is")
+                spark.sql(f"DROP TABLE {known}")
+            location = f"{folder.rstrip('/')}/{table}.parquet".replace("'", "\\'")
+            spark.sql(f"CREATE TABLE {known} ({schemas.ALL[table]}) USING parquet LOCATION '{location}'")
+        for view, query in views.items():
+            spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{view} AS {query.format(ns=self.name)}")
+
+    def open(self, name: str) -> DataFrame:
+        """Every row of one table or view, after the name checks."""
+        check_name(self.name, name, self.allowed)
+        return self.spark.table(f"{self.name}.{name}")
+
+    def page(self, name: str, page: int = 1, limit: int = DEFAULT_LIMIT) -> DataFrame:
+        """One numbered page of a table or view in unique-key order."""
+        offset = check_page(page, limit)
+        df = self.open(name)
+        return page_of(df, TABLE_KEYS.get(name) or df.columns, offset, limit)
+
+    def contents(self, names: Sequence[str], limit: int = DEFAULT_LIMIT) -> DataFrame:
+        """Name, type, number of columns, rows and pages of each of ``names``."""
+        out = None
+        for name in names:
+            df = self.open(name)
+            kind = "VIEW" if self.spark.catalog.getTable(f"{self.name}.{name}").tableType == "VIEW" else "BASE TABLE"
+            one = df.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("name"), F.lit(kind).alias("type"), F.lit(len(df.columns)).alias("columns"), "rows",
+                F.ceil(F.col("rows") / limit).alias("pages"))
+            out = one if out is None else out.unionByName(one)
+        return out

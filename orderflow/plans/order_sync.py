@@ -118,6 +118,19 @@ def next_order_items(synced_items: DataFrame, batch: OrderBatch, as_of: _dt.date
     return merge_lines(synced_items, collapse_lines(batch.loadable_lines), as_of)
 
 
+def orders_after_sync(synced_orders: DataFrame, accepted: DataFrame, columns: list[str]) -> DataFrame:
+    """The next orders table, of which only ``order_id`` and ``columns`` are worked out."""
+    kept = [c for c in columns if c in O.INSERT_ONLY]
+    batch = M.collapse(accepted, keys=["order_id"], order=ARRIVAL, first_cols=kept, last_cols=[c for c in columns if c not in kept])
+    return M.merge(synced_orders, batch, keys=["order_id"], columns=["order_id", *columns], keep=kept)
+
+
+def lines_after_sync(synced_items: DataFrame, loadable_lines: DataFrame, columns: list[str]) -> DataFrame:
+    """The next lines table, of which only the key and ``columns`` are worked out."""
+    batch = M.collapse(loadable_lines, keys=ITEM_KEY, order=I.LINE_KEY, last_cols=columns)
+    return M.merge(synced_items.dropDuplicates(ITEM_KEY), batch, keys=ITEM_KEY, columns=[*ITEM_KEY, *columns], null_safe=["variation_id"])
+
+
 @dataclass
 class SyncOutput:
     """Snapshot folders written by one sync run."""

@@ -70,3 +70,11 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def arrow_location(path: str) -> str:
+    """``path`` as Arrow's file systems name it: local paths without a scheme, S3 with its plain one."""
+    for hadoop, plain in (("s3a://", "s3://"), ("s3n://", "s3://"), ("abfss://", "abfs://")):
+        if path.startswith(hadoop):
+            return plain + path[len(hadoop):]
+    return local_path(path)

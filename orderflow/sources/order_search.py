@@ -1,49 +1,60 @@
 """The remote order search as a Spark data source.
 
-One input partition per (seller, run, time slice); each partition pages through
-its slice on an executor, 50 orders per page, and stops on an empty or missing
-``results`` page, when the next offset reaches ``paging.total``, or after the
-first page when the total is missing.  The caller supplies the page fetcher
-as option ``fetcher``: an importable ``module:callable`` that, given the source
-options, returns ``fetch(seller_id, run_id, slice, offset, limit) ->
-(http_status, body)``; with option ``slices`` (JSON list of [seller, run, slice])
-or a ``slices(options)`` method on the factory giving the partitions.
-
-A page answered with 429 is asked for again (options ``retries``, ``wait_seconds``).
-
-Without a fetcher the source replays responses landed in an ``order_pages``
-table (option ``landed``), so a sync can be re-read through the same source.  With
-``on_error`` set to ``skip`` a failed page gives one row without an element, and
-reading goes on at the slice's next landed page.
+A slice is what one run asks of one seller's orders in one time range.  Its pages of 50
+orders are asked for at offsets 0, 50, 100 and so on.  After a page that was answered,
+the slice stops with ``empty_page`` if the page has no orders, and with ``total_reached``
+if the next offset is not below the page's ``paging.total``.  Every slice ends with one
+row that tells why it stopped, how many pages and orders were read, and which landed
+pages were not asked for.
+
+Live searches: option ``fetcher`` is an importable ``module:callable`` that, given the
+source options, returns ``fetch(seller_id, run_id, slice, offset, limit) -> (http_status,
+body)``.  Option ``slices`` (JSON list of [seller, run, slice]), or a ``slices(options)``
+method of the fetcher, names the slices, one input partition each.  A page answered with
+429 is asked for again (options ``retries``, ``wait_seconds``).
+
+Landed searches: option ``landed`` is a folder that ``orderflow.plans.search_replay``
+has dealt the landed pages to.  Each file holds whole slices in page order and is one
+input partition, so every page is read once, and no partition looks at another's pages.
+
+With ``on_error`` set to ``skip`` a failed page gives one row without an element and the
+slice goes on: with its next landed page, or, live, as long as the last total allows.
 
     spark.dataSource.register(OrderSearchSource)
-    spark.read.format("order_search").option("landed", path_of_order_pages).load()
+    spark.read.format("order_search").option("landed", folder).load()
 """
 
 from __future__ import annotations
 
 import importlib
 import json
+import re
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 PAGE_SIZE = 50
-SCHEMA = "seller_id bigint, run_id bigint, slice int, page_offset int, http_status int, pos int, element string"
+SCHEMA = (
+    "seller_id bigint, run_id bigint, slice int, page_offset int, http_status int, pos int, element string, "
+    "stop string, pages_read bigint, orders bigint, unread_offsets array<int>"
+)
+SLICE_KEY = ("seller_id", "run_id", "slice")
+PAGES_AT_ONCE = 64  # landed pages that a task holds
 
 
 class SlicePartition(InputPartition):
+    """One slice of a live search."""
+
     def __init__(self, seller_id: int, run_id: int, slice_: int):
         super().__init__((seller_id, run_id, slice_))
         self.seller_id, self.run_id, self.slice = seller_id, run_id, slice_
 
 
-def _fetcher(options: dict):
-    """The caller's fetcher factory (option ``fetcher``), else the landed replay."""
-    ref = options.get("fetcher")
-    if not ref:
-        return LandedPages
-    module, _, attr = ref.partition(":")
-    return getattr(importlib.import_module(module), attr)
+class FilePartition(InputPartition):
+    """One file of landed slices."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.path = path
 
 
 def register(spark) -> None:
@@ -57,21 +68,74 @@ def register(spark) -> None:
     spark.dataSource.register(OrderSearchSource)
 
 
+def whole_number(value) -> int | None:
+    """A JSON number without its fraction, or text of digits; None for anything else."""
+    if isinstance(value, str):
+        return int(value) if re.fullmatch(r"\s*[+-]?[0-9]+\s*", value) else None
+    try:
+        return int(value)
+    except (TypeError, ValueError, OverflowError):
+        return None
+
+
+class Slice:
+    """What was read of one slice so far."""
+
+    def __init__(self, seller_id: int, run_id: int, slice_: int, page_size: int):
+        self.key, self.page_size = (seller_id, run_id, slice_), page_size
+        self.stop, self.pages, self.orders, self.total, self.unread = None, 0, 0, 0, []
+
+    def failed(self, offset: int, status: int):
+        return (*self.key, offset, status, None, None, None, None, None, None)
+
+    def answered(self, offset: int, status: int, doc):
+        """One row per order of a page; decides whether the slice goes on."""
+        doc = doc if isinstance(doc, dict) else {}
+        results, paging = doc.get("results"), doc.get("paging")
+        results = results if isinstance(results, list) else []
+        self.total = (whole_number(paging.get("total")) if isinstance(paging, dict) else None) or 0
+        self.pages, self.orders = self.pages + 1, self.orders + len(results)
+        if not results:
+            self.stop = "empty_page"
+        elif offset + self.page_size >= self.total:
+            self.stop = "total_reached"
+        for pos, element in enumerate(results):
+            text = json.dumps(element, ensure_ascii=False, separators=(",", ":"))
+            yield (*self.key, offset, status, pos, text, None, None, None, None)
+
+    def end(self, stop: str):
+        """The row that closes the slice; ``stop`` says why if no page has ended it."""
+        return (*self.key, None, None, None, None, self.stop or stop, self.pages, self.orders, self.unread)
+
+
 class OrderSearchReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
         self.page_size = int(self.options.get("page_size", PAGE_SIZE))
-        self.on_error = self.options.get("on_error", "fail")
-        # What has landed doesn't change, so only live searches are asked again.
-        self.retries = int(self.options.get("retries", 5)) if "fetcher" in self.options else 0
+        self.skip = self.options.get("on_error", "fail") == "skip"
+        self.retries = int(self.options.get("retries", 5))
         self.wait_seconds = float(self.options.get("wait_seconds", 1))
 
+    def _fetcher(self):
+        module, _, name = self.options["fetcher"].partition(":")
+        return getattr(importlib.import_module(module), name)
+
     def partitions(self):
-        if "slices" in self.options:
-            keys = json.loads(self.options["slices"])
-        else:
-            keys = _fetcher(self.options).slices(self.options)
-        return [SlicePartition(int(s), int(r), int(c)) for s, r, c in keys]
+        if "fetcher" in self.options:
+            given = self.options.get("slices")
+            slices = json.loads(given) if given else self._fetcher().slices(self.options)
+            return [SlicePartition(int(s), int(r), int(c)) for s, r, c in slices]
+        from pyarrow import fs
+
+        store, folder = fs.FileSystem.from_uri(self.options["landed"])
+        return [FilePartition(f.path) for f in store.get_file_info(fs.FileSelector(folder)) if f.path.endswith(".parquet")]
+
+    def read(self, partition: InputPartition):
+        return self._live(partition) if isinstance(partition, SlicePartition) else self._landed(partition.path)
+
+    def _fail(self, offset: int, status: int) -> None:
+        if not self.skip:
+            raise RuntimeError(f"order search page at offset {offset} failed with {status}")
 
     def _page(self, fetch, partition: SlicePartition, offset: int):
         """One page; when the search asks for fewer calls (429), wait longer each time and ask again."""
@@ -83,37 +147,50 @@ class OrderSearchReader(DataSourceReader):
                 return status, body
             time.sleep(self.wait_seconds * 2 ** attempt)
 
-    def read(self, partition: SlicePartition):
-        fetch = _fetcher(self.options)(self.options)
-        offset = 0
-        while True:
+    def _live(self, partition: SlicePartition):
+        fetch = self._fetcher()(self.options)
+        state, offset = Slice(partition.seller_id, partition.run_id, partition.slice, self.page_size), 0
+        while not state.stop:
             status, body = self._page(fetch, partition, offset)
             try:
-                doc = json.loads(body) if body and status == 200 else None
-                failure = None if status == 200 else f"failed with {status}"
-            except ValueError:
-                failure = "is not JSON"
-            if failure and self.on_error != "skip":
-                raise RuntimeError(f"order search page at offset {offset} {failure}")
-            if failure:
-                yield (partition.seller_id, partition.run_id, partition.slice, offset, status, None, None)
-                offset = fetch.landed_after(offset, self.page_size)
-                if offset is None:
-                    return
-                continue
-            results = doc.get("results") if isinstance(doc, dict) else None
-            if not isinstance(results, list) or not results:
-                return
-            for pos, element in enumerate(results):
-                text = json.dumps(element, ensure_ascii=False, separators=(",", ":"))
-                yield (partition.seller_id, partition.run_id, partition.slice, offset, status, pos, text)
-            paging = doc.get("paging") if isinstance(doc, dict) else None
-            total = paging.get("total") if isinstance(paging, dict) else None
-            if not isinstance(total, int) or isinstance(total, bool):
-                return
+                doc = json.loads(body) if status == 200 else None
+            except (TypeError, ValueError):
+                doc = None
+            if doc is None:
+                self._fail(offset, status)
+                yield state.failed(offset, status)
+            else:
+                yield from state.answered(offset, status, doc)
             offset += self.page_size
-            if offset >= total:
-                return
+            if doc is None and offset >= state.total:
+                break
+        yield state.end("page_failed")
+
+    def _landed(self, path: str):
+        """Slice after slice of one file, of which only a few pages are held at a time."""
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+
+        store, _ = fs.FileSystem.from_uri(self.options["landed"])
+        state = None
+        with store.open_input_file(path) as file:
+            for batch in pq.ParquetFile(file).iter_batches(batch_size=PAGES_AT_ONCE):
+                for page in batch.to_pylist():
+                    key = tuple(page[c] for c in SLICE_KEY)
+                    if state is None or key != state.key:
+                        if state:
+                            yield state.end("landing_ended")
+                        state = Slice(*key, self.page_size)
+                    offset, good = page["page_offset"], page["good"]
+                    if state.stop or offset < 0 or offset % self.page_size:
+                        state.unread += [offset] if good else []
+                    elif good:
+                        yield from state.answered(offset, page["http_status"], json.loads(page["body"]))
+                    else:
+                        self._fail(offset, page["http_status"])
+                        yield state.failed(offset, page["http_status"])
+        if state:
+            yield state.end("landing_ended")
 
 
 class OrderSearchSource(DataSource):
@@ -126,50 +203,3 @@ class OrderSearchSource(DataSource):
 
     def reader(self, schema):
         return OrderSearchReader(self.options)
-
-
-class LandedPages:
-    """Fetcher replaying an ``order_pages`` table (option ``landed``: its path).
-
-    A page that never landed answers 404; of pages landed more than once the
-    latest fetch answers.  Each partition reads only its own slice's rows."""
-
-    def __init__(self, options: dict):
-        self.path = options["landed"]
-        self._pages = None
-
-    @staticmethod
-    def slices(options: dict):
-        import pyarrow.parquet as pq
-
-        keys = pq.read_table(options["landed"], columns=["seller_id", "run_id", "slice"]).group_by(
-            ["seller_id", "run_id", "slice"]).aggregate([])
-        return sorted(zip(*(keys.column(c).to_pylist() for c in ("seller_id", "run_id", "slice"))))
-
-    def _load(self, seller_id, run_id, slice_):
-        import pyarrow.dataset as ds
-
-        table = ds.dataset(self.path, format="parquet").to_table(
-            filter=(ds.field("seller_id") == seller_id) & (ds.field("run_id") == run_id) & (ds.field("slice") == slice_),
-            columns=["page_offset", "fetched_at", "http_status", "body"],
-        )
-        pages = {}
-        for row in table.to_pylist():
-            old = pages.get(row["page_offset"])
-            if old is None or row["fetched_at"] > old["fetched_at"]:
-                pages[row["page_offset"]] = row
-        return pages
-
-    def landed_after(self, offset, page_size):
-        """The next offset after ``offset`` that the search would ask for and a successful page landed at."""
-        later = [o for o, row in self._pages.items() if o > offset and o % page_size == 0 and row["http_status"] == 200]
-        return min(later, default=None)
-
-    def __call__(self, seller_id, run_id, slice_, offset, limit):
-        if self._pages is None:
-            self._pages = self._load(seller_id, run_id, slice_)
-        row = self._pages.get(offset)
-        if row is None:
-            return 404, None
-        return row["http_status"], row["body"]
-
