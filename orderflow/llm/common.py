@@ -4,16 +4,11 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from orderflow.session import fresh_dir
 
-# The ASCII white space that separates words: blank, tab, line feed, vertical tab, form feed, return.
-WHITE_SPACE = b" \t\n\v\f\r"
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder that holds one Parquet table per name."""
@@ -25,10 +20,9 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-@F.pandas_udf(BinaryType())
-def without_white_space(texts: pd.Series) -> pd.Series:
-    """The UTF-8 bytes of each text, less every ASCII white-space character."""
-    return texts.map(lambda text: text.encode().translate(None, WHITE_SPACE))
+def without_white_space(text: Column) -> Column:
+    """The text less every blank, tab, line feed, vertical tab, form feed and return."""
+    return F.translate(text, " \t\n\v\f\r", "")
 
 
 def unused_name(df: DataFrame, name: str) -> str:

@@ -71,7 +71,8 @@ def name_texts(texts: DataFrame, key: list[str], text: str, block_bytes: int = B
             F.ceil(F.first("left") / 2).cast("int").alias("left"),
             F.max(F.when(even, F.col("name"))).alias("a"),
             F.coalesce(F.max(F.when(~even, F.col("name"))), F.lit(-1)).alias("b"))
-        named = _number(pairs.select("a", "b").distinct(), "a", "b")
+        pairs = stored(pairs)
+        named = stored(_number(pairs.select("a", "b").distinct(), "a", "b"))
         names = stored(pairs.join(named, ["a", "b"]).select("key", "left", "pos", "name"))
         level += 1
     out = done[0]
@@ -92,12 +93,14 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     length.  An empty table gives an empty result.
     """
     plain = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text")).select(
-        "doc_id", F.char_length("text").alias("n_chars"), without_white_space("text").alias("text"))
+        "doc_id", F.char_length("text").alias("n_chars"), without_white_space(F.col("text")).alias("text"))
     plain = plain.select("doc_id", "n_chars", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
     rows = name_texts(plain, ["doc_id", "n_chars", "digest"], "text", block_bytes, digest).distinct()
     # The longest original stays; among equals the smallest id, which is the largest when negated.
     best = F.max(F.struct("n_chars", F.col("doc_id").isNotNull().alias("known"), (-F.col("doc_id")).alias("minus")))
-    groups = rows.groupBy("level", "name").agg(best.alias("best"), F.count("*").alias("group_size"))
+    rows = stored(rows)
+    # Stored, so that the join can split a group that holds a large part of all documents.
+    groups = stored(rows.groupBy("level", "name").agg(best.alias("best"), F.count("*").alias("group_size")))
     keep = -F.col("best.minus")
     return rows.join(groups, ["level", "name"]).select(
         "doc_id", keep.alias("keep_id"), "group_size",

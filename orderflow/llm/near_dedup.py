@@ -12,6 +12,7 @@ already linked isn't compared again, and only the links that join groups leave a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from orderflow.llm.common import stored, text_of, unused_name
 
 COORDINATES = 40
-MATCHES = 24  # of which documents must share: at a similarity of 0.8, one pair in 1,200 shares fewer, at 0.85 one in 40,000
+MISSED = 1e-9  # the share of pairs just alike enough that may agree in too few coordinates to be compared
 WORDS = 5
 TILE = 2_000_000  # shingles that one task compares at once
 REMEMBERED = 1_000_000  # words; then the memory is emptied
@@ -84,14 +85,27 @@ def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         run, "doc_id long, n_shingles long, set_id binary, signature array<int>")
 
 
-def meeting_places(nodes: DataFrame, matches: int = MATCHES) -> DataFrame:
+def least_matches(percent: int, missed: float = MISSED) -> int:
+    """How many coordinates a pair must share to be compared, so that of pairs ``percent``
+    alike no more than ``missed`` share fewer.  One coordinate at least is always needed:
+    without any in common there is one such pair in 10^27 at 80 per cent."""
+    alike, below = percent / 100, 0.0
+    for matches in range(COORDINATES + 1):
+        below += math.comb(COORDINATES, matches) * alike ** matches * (1 - alike) ** (COORDINATES - matches)
+        if below > missed:
+            return max(matches, 1)
+    return COORDINATES
+
+
+def meeting_places(nodes: DataFrame, matches: int) -> DataFrame:
     """Links (``a``, ``b``) that join all nodes which may agree in ``matches`` coordinates.
 
     Of each node's coordinate-value pairs, only as many of the rarest are posted as
     it takes for two such nodes to meet.  Values that a single node has come first
     and need no list.  Each list links its nodes to the smallest one."""
     values = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
-    shared = values.groupBy("coordinate", "value").agg(F.count("*").alias("length")).where("length > 1")
+    # Both aggregates are stored, so that the joins with them can split a value that very many nodes have.
+    shared = stored(values.groupBy("coordinate", "value").agg(F.count("*").alias("length")).where("length > 1"))
     met = values.join(shared, ["coordinate", "value"])
     mine = Window.partitionBy("node")
     prefix = COORDINATES - matches + 1
@@ -99,7 +113,7 @@ def meeting_places(nodes: DataFrame, matches: int = MATCHES) -> DataFrame:
     rank = F.row_number().over(mine.orderBy("length", "coordinate", "value"))
     posted = stored(met.withColumn("alone", alone).withColumn("rank", rank).where(F.col("rank") + F.col("alone") <= prefix)
                     .select("node", "coordinate", "value"))
-    first = posted.groupBy("coordinate", "value").agg(F.min("node").alias("first"))
+    first = stored(posted.groupBy("coordinate", "value").agg(F.min("node").alias("first")))
     return posted.join(first, ["coordinate", "value"]).where("node <> first").select(
         F.col("node").alias("a"), F.col("first").alias("b")).distinct()
 
@@ -183,20 +197,21 @@ def alike(docs: DataFrame, nodes: DataFrame, percent: int, matches: int, id_col:
     return tiles.groupBy("task", "low", "high").applyInPandas(run, "a long, b long")
 
 
-def near_groups(docs: DataFrame, percent: int = 80, matches: int = MATCHES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_groups(docs: DataFrame, percent: int = 80, missed: float = MISSED, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that are linked by shingle sets at least ``percent`` per cent alike.
 
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest id that links lead to, the document's own included) and ``kept`` (whether
     that is its own).  Null, empty and blank texts have no shingles and no links; nor
     have documents without an id.  Rows that share an id count as linked.  An empty
-    table gives an empty result.
+    table gives an empty result.  All links that are found are confirmed on the full sets;
+    ``missed`` bounds the share of links that are not (see :func:`least_matches`).
     """
     rows = stored(signatures(docs, id_col, text_col))
     usable = rows.where("n_shingles > 0 and doc_id is not null")
     node_of = stored(usable.groupBy("set_id").agg(F.min("doc_id").alias("node")))
     nodes = stored(usable.join(node_of, "set_id").where("doc_id = node").dropDuplicates(["node"]).select("node", "n_shingles", "signature"))
-    component = stored(connected(alike(docs, nodes, percent, matches, id_col, text_col)))
+    component = stored(connected(alike(docs, nodes, percent, least_matches(percent, missed), id_col, text_col)))
     labelled = node_of.join(component, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
     found = rows.withColumn("set_id", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("set_id"))).join(
         labelled, "set_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
