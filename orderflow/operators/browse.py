@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderflow import schemas
 from orderflow.session import fresh_dir
@@ -82,8 +83,58 @@ class TableCatalog:
         return page_of(df, order, offset, limit)
 
 
-def page_of(df: DataFrame, keys: Sequence[str], offset: int, limit: int) -> DataFrame:
+# Rows that are sorted to find a page; pages further in are first narrowed down by counting.
+SORTED_AT_ONCE = 100_000
+RANGES = 64
+
+
+def _place(df: DataFrame, key: str) -> Column | None:
+    """A whole number that grows with ``key``: the key itself or, for text, its first seven bytes."""
+    kind = df.schema[key].dataType
+    if isinstance(kind, T.StringType):
+        start = F.rpad(F.hex(F.substring(F.col(key).cast("binary"), 1, 7)), 14, "0")
+        return F.conv(start, 16, 10).cast("bigint")
+    return F.col(key).cast("bigint") if isinstance(kind, T.IntegralType) else None
+
+
+def narrowed(df: DataFrame, key: str, offset: int, limit: int, most: int = SORTED_AT_ONCE) -> tuple[DataFrame, int]:
+    """The rows among which the page at ``offset`` lies, by ranges of ``key``, and its offset there.
+
+    Rows are counted per range of the key, which reads that column only; then the range
+    that holds the page is divided again, until at most ``most`` rows are left or all have
+    one key.  So a deep page costs a few counts and the sort of a small range."""
+    place = _place(df, key)
+    while place is not None and offset + limit > most:
+        rows, bounds = df.agg(F.count(F.lit(1)), F.percentile_approx(place, [i / RANGES for i in range(1, RANGES)], 10_000)).first()
+        if rows <= most or not bounds:
+            break
+        bounds = sorted(set(bounds))
+        below = F.size(F.filter(F.array(*[F.lit(b).cast("bigint") for b in bounds]), lambda b: b <= place))
+        counts = df.groupBy(F.when(place.isNull(), -1).otherwise(below).alias("range")).count().collect()  # RANGES + 1 rows at most
+        passed, held = 0, {}
+        for number, count in sorted(map(tuple, counts)):
+            if not held and passed + count <= offset:
+                passed += count
+            elif passed + sum(held.values()) < offset + limit:
+                held[number] = count
+        if not held:
+            return df.limit(0), 0
+        if sum(held.values()) == rows:
+            break
+        # On a number the condition reaches the scan, which skips row groups outside the range.
+        first, last = min((n for n in held if n >= 0), default=None), max(held)
+        inside = F.lit(last >= 0)
+        if first:
+            inside = inside & (place >= bounds[first - 1])
+        if 0 <= last < len(bounds):
+            inside = inside & (place < bounds[last])
+        df, offset = df.filter(inside | F.col(key).isNull() if -1 in held else inside & F.col(key).isNotNull()), offset - passed
+    return df, offset
+
+
+def page_of(df: DataFrame, keys: Sequence[str], offset: int, limit: int, most: int = SORTED_AT_ONCE) -> DataFrame:
     """A stable slice of ``df`` ordered by ``keys`` (NULLs first, ascending)."""
+    df, offset = narrowed(df, keys[0], offset, limit, most)
     ordered = df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
     if offset:
         ordered = ordered.offset(offset)

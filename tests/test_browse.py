@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow import jobs, reports
-from orderflow.operators.browse import Namespace
+from orderflow.operators.browse import Namespace, narrowed, page_of
 from orderflow.plans import report_archive
 
 
@@ -68,3 +68,17 @@ def test_a_later_report_replaces_one_of_the_same_name(spark, sf001):
     out = report_archive.save(spark, earlier.unionByName(later))
     assert [r["bytes"] for r in report_archive.saved(spark, out.files).collect()] == [5]
     assert [r["path"] for r in spark.read.parquet(out.replaced).collect()] == ["z/earlier"]
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_deep_pages_are_found_by_counting(spark, kind):
+    # Most keys lie close together, two far out; some are missing, and one is there many times.
+    keys = [None] * 3 + [-2**63, *range(1000, 1200), *[1100] * 30, *range(10**12, 10**12 + 300, 3), 2**63 - 1]
+    rows = [(k if kind == "long" or k is None else f"é{k}", i) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, f"k {kind}, i int").repartition(4)
+    order = sorted(rows, key=lambda r: (r[0] is not None, (r[0] if kind == "long" else r[0].encode()) if r[0] is not None else 0, r[1]))
+    for offset in (0, 2, 100, 130, 225, 331, 400):
+        assert list(map(tuple, page_of(df, ["k", "i"], offset, 7, most=20).collect())) == order[offset:offset + 7]
+    if kind == "long":
+        part, at = narrowed(df, "k", 300, 7, most=20)
+        assert part.count() <= 20 and at < 20
