@@ -106,6 +106,12 @@ def detail_latest(order_details: DataFrame) -> DataFrame:
     )
 
 
+def latest_documents(order_details: DataFrame) -> DataFrame:
+    """order_id and ``detail``, the parsed body of its latest response; null if that is not usable."""
+    parsed = latest_per_key(order_details, ["order_id"]).select("order_id", "http_status", J.parse("body").alias("doc"))
+    return parsed.select("order_id", F.when(_usable(F.col("http_status"), F.col("doc")), F.col("doc")).alias("detail"))
+
+
 def backfill_lines(accepted_orders: DataFrame, details: DataFrame) -> DataFrame:
     """Lines of elements delivered without items, taken from the order's latest usable
     detail document; each delivery separately, inheriting the detail's currency."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import clean as C
@@ -88,6 +88,17 @@ def typed(elements: DataFrame, as_of: _dt.datetime) -> DataFrame:
     )
 
 
+def document_fields(doc: str, columns: list[str]) -> list[Column]:
+    """The given text, money and date columns and ``raw_json``, read from an order document."""
+    def read(name: str) -> Column:
+        value = J.member(doc, f"$.{name}")
+        if name == "raw_json":
+            return J.compact(doc)
+        return C.money(value) if name in _MONEY_FIELDS else C.timestamp(value) if name in _DATE_FIELDS else J.text(value)
+
+    return [read(c).alias(c) for c in columns]
+
+
 def accepted(typed_orders: DataFrame) -> DataFrame:
     return typed_orders.filter(F.col("reject_reason").isNull())
 
