@@ -1,11 +1,13 @@
 """The order sync applied incrementally to newly landed search pages.
 
-Every micro-batch appends its typed elements to a log.  Where a page has landed
-several times, its latest copy counts and earlier ones are withdrawn.  Only the
-orders on pages of the micro-batch, in whichever copy, are collapsed again from the
-log; the state keeps the result for each order and line, and the next tables are
-merged from the stored tables and that state.  So neither the order in which pages
-land nor their split into micro-batches matters.
+The elements of the latest copy of every page, the pages and the next tables are kept in
+buckets of orders.  A micro-batch replaces the elements of the pages that it brings, or
+brings anew, and works out the next tables again in the buckets that these touch.  So
+neither the order in which pages land nor their split into micro-batches matters, and a
+micro-batch costs what it changes, not what has landed before.
+
+Neighbouring order ids share a bucket.  Ids grow with time and the search returns recent
+orders, so a micro-batch touches few buckets of a long history.
 """
 
 from __future__ import annotations
@@ -13,86 +15,79 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow import schemas
 from orderflow.operators import items as I
 from orderflow.operators import merge as M
 from orderflow.operators import orders as O
 from orderflow.operators import pages as P
 from orderflow.operators import sellers as S
+from orderflow.plans import order_sync as SYNC
 from orderflow.schemas import ARRIVAL, ITEM_COLUMNS, ORDER_COLUMNS
 from orderflow.session import AS_OF, fresh_dir, prepare
 from orderflow.streaming import snapshots as SN
+from orderflow.streaming.buckets import BucketedTables
 
-ITEM_KEY = ["order_id", "item_id", "variation_id"]
-ITEM_VALUES = [c for c in I.LINE_ROW if c not in ITEM_KEY]
+BUCKETS = 64  # of orders; for billions of them take thousands
+PAGE_TYPES = [("run_id", "bigint"), ("slice", "int"), ("page_offset", "int")]
+STORED = -1  # the epoch that holds the stored tables from before the stream
 
 
 def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.UTC).replace(tzinfo=None, microsecond=0)
 
 
-def order_state(normalized: DataFrame) -> DataFrame:
-    """Per order: ``f`` (first arrival's insert-only ids) and ``l`` (last arrival's values)."""
-    arrival = F.struct(*ARRIVAL).alias("a")
-    return normalized.groupBy("order_id").agg(
-        F.min(F.struct(arrival, *O.INSERT_ONLY)).alias("f"),
-        F.max(F.struct(arrival, *O.OVERWRITTEN)).alias("l"),
-    )
-
-
-def line_state(lines: DataFrame) -> DataFrame:
-    arrival = F.struct(*I.LINE_KEY).alias("a")
-    return lines.groupBy(*ITEM_KEY).agg(F.max(F.struct(arrival, *ITEM_VALUES)).alias("l"))
-
+@dataclass
+class Layout:
+    """How orders are dealt to buckets: ``span`` neighbouring ids to one, then to the next, round and round."""
 
-def touched_orders(log: DataFrame, epoch: int) -> DataFrame:
-    """Ids of the orders on any copy of the pages that landed in ``epoch``."""
-    pages = log.filter(F.col("epoch") == epoch).select(F.struct(*P.PAGE_KEY).alias("landed")).distinct()
-    rows = O.accepted(log).select("order_id", F.struct(*P.PAGE_KEY).alias("page"))
-    return rows.join(pages, F.col("page").eqNullSafe(F.col("landed")), "left_semi").select("order_id").distinct()
+    buckets: int
+    span: int
 
+    def of_order(self) -> Column:
+        return F.expr(f"CAST(pmod(order_id DIV {self.span}L, {self.buckets}) AS INT)").alias("bucket")
 
-def current_elements(log: DataFrame, orders: DataFrame) -> DataFrame:
-    """The accepted elements of ``orders`` on the latest copy of each page."""
-    copy = F.struct("fetched_at", "epoch")
-    latest = log.groupBy(F.struct(*P.PAGE_KEY).alias("latest_page")).agg(F.max(copy).alias("latest_copy"))
-    rows = O.accepted(log).join(orders, "order_id", "left_semi")
-    same = F.struct(*P.PAGE_KEY).eqNullSafe(F.col("latest_page")) & copy.eqNullSafe(F.col("latest_copy"))
-    return rows.join(latest, same, "left_semi")
+    def of_page(self) -> Column:
+        """Pages are kept by run, since a run's pages land together."""
+        return F.pmod(F.coalesce("page.run_id", F.lit(0)), F.lit(self.buckets)).cast("int").alias("bucket")
 
 
-def replace(prev: DataFrame | None, new: DataFrame, touched: DataFrame, keys, sides, batch_time: _dt.datetime) -> DataFrame:
-    """The previous state with the rows of ``touched`` orders replaced by ``new``.
+def start(spark: SparkSession, out: StreamOutput, synced_orders: DataFrame, synced_items: DataFrame, buckets: int) -> Layout:
+    """Deal the stored tables to buckets when the stream first runs; later runs keep that layout."""
+    tables = BucketedTables(spark, out.root)
+    path = out.path("_layout")
+    if not tables.started:
+        low, high = synced_orders.agg(F.percentile_approx("order_id", [0.05, 0.95])).first()[0] or (0, 0)
+        layout = Layout(buckets, max(1, (high - low) // buckets))
+        spark.createDataFrame([layout]).coalesce(1).write.mode("overwrite").parquet(path)
+        tables.write("orders", synced_orders.select(*ORDER_COLUMNS, layout.of_order()), STORED)
+        tables.write("order_items", synced_items.dropDuplicates(SYNC.ITEM_KEY).select(*ITEM_COLUMNS, layout.of_order()), STORED)
+        tables.commit(STORED)
+    return Layout(**spark.read.parquet(path).first().asDict())
 
-    ``changed_at`` becomes ``batch_time`` where a row is new or differs from the one before."""
-    now = F.lit(batch_time).cast("timestamp_ntz")
-    if prev is None:
-        return new.withColumn("changed_at", now)
-    old = prev.join(touched, "order_id", "left_semi").select(*[F.col(c).alias(f"_o_{c}") for c in [*keys, *sides]], "changed_at")
-    same_key, same = F.lit(True), F.col("changed_at").isNotNull()
-    for k in keys:
-        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
-    for s in sides:
-        same = same & F.col(s).eqNullSafe(F.col(f"_o_{s}"))
-    again = new.join(old, same_key, "left").select(*keys, *sides, F.when(same, F.col("changed_at")).otherwise(now).alias("changed_at"))
-    return prev.join(touched, "order_id", "left_anti").unionByName(again)
 
+def merged_pages(known: DataFrame, landed: DataFrame, epoch: int) -> DataFrame:
+    """The latest copy of every page, with the buckets of its orders and of those on the copy it replaced.
 
-def orders_from_state(synced_orders: DataFrame, state: DataFrame) -> DataFrame:
-    batch = state.select(
-        "order_id", *[F.col(f"f.{c}").alias(c) for c in O.INSERT_ONLY],
-        *[F.col(f"l.{c}").alias(c) for c in O.OVERWRITTEN], F.col("changed_at").alias("synced_at"),
-    )
-    return M.merge(synced_orders, batch, keys=["order_id"], columns=ORDER_COLUMNS, keep=O.INSERT_ONLY)
+    ``copied`` is the epoch that brought the copy; of equally late copies the last one counts."""
+    new = landed.groupBy("page").agg(
+        F.max("fetched_at").alias("new_fetched_at"), F.collect_set(F.when(F.col("reject_reason").isNull(), F.col("bucket"))).alias("new_buckets"))
+    both = known.join(new, "page", "full")
+    wins = F.coalesce(F.col("new_fetched_at") >= F.col("fetched_at"), F.col("fetched_at").isNull())
+    pick = lambda mine, other: F.when(F.col("wins"), mine).otherwise(F.col(other)).alias(other)
+    return both.withColumn("wins", wins).select(
+        "page", pick(F.col("new_fetched_at"), "fetched_at"), pick(F.lit(epoch), "copied"), pick(F.col("new_buckets"), "buckets"),
+        pick(F.coalesce("buckets", F.array().cast("array<int>")), "replaced"))
 
 
-def items_from_state(synced_items: DataFrame, state: DataFrame) -> DataFrame:
-    batch = state.select(*ITEM_KEY, *[F.col(f"l.{c}").alias(c) for c in ITEM_VALUES], F.col("changed_at").alias("synced_at"))
-    return M.merge(synced_items.dropDuplicates(ITEM_KEY), batch, keys=ITEM_KEY, columns=ITEM_COLUMNS,
-                   null_safe=["variation_id"])
+def unchanged_keep_their_time(now: DataFrame, before: DataFrame, keys: list[str]) -> DataFrame:
+    """``now`` with the earlier ``synced_at`` on rows that are otherwise the same as ``before``."""
+    values = [c for c in now.columns if c != "synced_at"]
+    old = before.select(F.struct(*keys).alias("_key"), F.struct(*values).alias("_old"), F.col("synced_at").alias("_at"))
+    same = F.struct(*values).eqNullSafe(F.col("_old"))
+    return now.join(old, F.struct(*keys).eqNullSafe(F.col("_key")), "left").select(
+        *[F.when(same, F.col("_at")).otherwise(F.col(c)).alias(c) if c == "synced_at" else F.col(c) for c in now.columns])
 
 
 @dataclass
@@ -105,37 +100,52 @@ class StreamOutput:
 
 
 def run(spark: SparkSession, pages_stream: DataFrame, order_details: DataFrame, seller_profiles: DataFrame,
-        synced_orders: DataFrame, synced_items: DataFrame, out: StreamOutput, as_of: _dt.datetime = AS_OF) -> StreamOutput:
-    """Apply every available landed page; resumable from ``out.checkpoint``."""
+        synced_orders: DataFrame, synced_items: DataFrame, out: StreamOutput, as_of: _dt.datetime = AS_OF,
+        buckets: int = BUCKETS) -> StreamOutput:
+    """Apply every available landed page; resumable from ``out.checkpoint``.
+
+    The stored tables and ``buckets`` count when the stream first runs."""
     prepare(spark)
-    details = I.detail_latest(order_details)
+    layout = start(spark, out, synced_orders, synced_items, buckets)
+    page = F.struct(*P.PAGE_KEY).alias("page")
+    none = spark.createDataFrame([], f"page struct<{', '.join(f'{c}: {t}' for c, t in PAGE_TYPES)}>, fetched_at timestamp_ntz, "
+                                     "copied int, buckets array<int>, replaced array<int>")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch_time = _now()
-        # A page without elements is logged as well, since it may withdraw an earlier copy.
-        SN.write_epoch(O.typed(P.elements(batch, keep_empty=True), as_of).drop("e"), out.path("_typed"), epoch)
-        log = SN.up_to(spark, out.path("_typed"), epoch)
-        rejected = log.filter((F.col("epoch") == epoch) & F.col("pos").isNotNull() & F.col("reject_reason").isNotNull())
+        now, tables = _now(), BucketedTables(spark, out.root, epoch)
+        # A page without elements counts as well, since it may replace an earlier copy.
+        SN.write_epoch(O.typed(P.elements(batch, keep_empty=True), as_of).drop("e"), out.path("_landed"), epoch)
+        landed = spark.read.parquet(SN.epoch_path(out.path("_landed"), epoch)).select("*", page, layout.of_order())
+        rejected = landed.filter(F.col("pos").isNotNull() & F.col("reject_reason").isNotNull())
         SN.write_epoch(rejected.select(*ARRIVAL, "seller_id", "reject_reason", "raw_json"), out.path("order_rejects"), epoch)
 
-        SN.write_epoch(touched_orders(log, epoch), out.path("_touched"), epoch)
-        touched = spark.read.parquet(SN.epoch_path(out.path("_touched"), epoch))
-        accepted = current_elements(log, touched)
-        lines = I.order_lines(accepted, details)
-        SN.write_epoch(I.quarantined(lines), out.path("line_rejects"), epoch)
-
-        prev_orders = SN.previous(spark, out.path("order_state"), epoch)
-        state = replace(prev_orders, order_state(accepted.select(*ARRIVAL, *O.ORDER_ROW)), touched, ["order_id"], ["f", "l"], batch_time)
-        SN.write_epoch(state, out.path("order_state"), epoch)
-        state = SN.latest(spark, out.path("order_state"))
-        SN.write_epoch(orders_from_state(synced_orders, state), out.path("orders"), epoch)
-
-        prev_lines = SN.previous(spark, out.path("line_state"), epoch)
-        lstate = replace(prev_lines, line_state(I.loadable(lines)), touched, ITEM_KEY, ["l"], batch_time)
-        SN.write_epoch(lstate, out.path("line_state"), epoch)
-        lstate = SN.latest(spark, out.path("line_state"))
-        SN.write_epoch(items_from_state(synced_items, lstate), out.path("order_items"), epoch)
+        runs = [r[0] for r in landed.select(layout.of_page()).distinct().collect()]
+        pages = merged_pages(tables.read("_pages", none, runs), landed, epoch)
+        tables.write("_pages", pages.select("*", layout.of_page()), epoch, runs)
+        brought = tables.read("_pages", none, runs).filter(F.col("copied") == epoch)
+        touched = [r[0] for r in brought.select(F.explode(F.array_union("buckets", "replaced"))).distinct().collect()]
+
+        elements = O.accepted(landed).drop("bucket")
+        kept = tables.read("_elements", elements, touched).join(brought, "page", "left_anti")
+        current = kept.unionByName(elements.join(brought, "page", "left_semi"))
+        tables.write("_elements", current.select("*", layout.of_order()), epoch, touched)
+        accepted = tables.read("_elements", elements, touched)
+
+        def replace(name: str, now_: DataFrame, like: DataFrame, keys: list[str]) -> None:
+            rows = unchanged_keep_their_time(now_, tables.read(name, like, touched), keys)
+            tables.write(name, rows.select("*", layout.of_order()), epoch, touched)
+
+        stored = tables.read("orders", synced_orders, touched, STORED)
+        replace("orders", SYNC.merge_orders(stored, SYNC.collapse_orders(accepted), now), synced_orders, ["order_id"])
+
+        details = I.detail_latest(order_details.filter(layout.of_order().isin(touched)))
+        SN.write_epoch(I.order_lines(accepted, details), out.path("_lines"), epoch)
+        lines = spark.read.parquet(SN.epoch_path(out.path("_lines"), epoch))
+        SN.write_epoch(I.quarantined(lines.select("*", page).join(brought, "page", "left_semi")), out.path("line_rejects"), epoch)
+        stored = tables.read("order_items", synced_items, touched, STORED)
+        replace("order_items", SYNC.merge_lines(stored, SYNC.collapse_lines(I.loadable(lines)), now), synced_items, SYNC.ITEM_KEY)
         SN.write_epoch(S.sync_sellers(seller_profiles), out.path("sellers"), epoch)
+        tables.commit(epoch)
 
     SN.run_available(pages_stream, handle, out.checkpoint)
     return out
@@ -147,6 +157,10 @@ def new_output(spark: SparkSession) -> StreamOutput:
 
 
 def current_orders(spark: SparkSession, out: StreamOutput, synced_orders: DataFrame) -> DataFrame:
-    """The latest orders snapshot, or the stored orders when nothing was processed."""
-    df = SN.latest(spark, out.path("orders"), schemas.ORDERS)
-    return synced_orders if df is None else df
+    """The orders table after the last micro-batch."""
+    return BucketedTables(spark, out.root).read("orders", synced_orders)
+
+
+def current_items(spark: SparkSession, out: StreamOutput, synced_items: DataFrame) -> DataFrame:
+    """The order lines table after the last micro-batch."""
+    return BucketedTables(spark, out.root).read("order_items", synced_items)

@@ -53,6 +53,13 @@ def epochs(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def numbered_folders(spark: SparkSession, root: str, name: str) -> list[int]:
+    """The numbers N of all folders ``name=N`` in ``root``."""
+    p, fs = _fs(spark, root)
+    found = [status.getPath().getName() for status in fs.listStatus(p)]
+    return [int(f.split("=", 1)[1]) for f in found if f.startswith(f"{name}=")]
+
+
 def epoch_path(root: str, epoch: int) -> str:
     return f"{root}/epoch={epoch}"
 
@@ -68,12 +75,6 @@ def previous(spark: SparkSession, root: str, epoch: int, ddl: str | None = None)
     return reader.parquet(epoch_path(root, earlier[-1]))
 
 
-def up_to(spark: SparkSession, root: str, epoch: int) -> DataFrame:
-    """The rows of all complete epochs up to ``epoch``, which a column ``epoch`` tells apart."""
-    paths = [epoch_path(root, e) for e in epochs(spark, root) if e <= epoch]
-    return spark.read.option("basePath", root).parquet(*paths)
-
-
 def latest(spark: SparkSession, root: str, ddl: str | None = None) -> DataFrame | None:
     done = epochs(spark, root)
     if not done:

@@ -1,5 +1,7 @@
 """Streaming jobs equal their batch jobs, across micro-batch splits and restarts."""
 
+from collections import Counter
+
 import pytest
 from tests_support import page_rows
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from orderflow.sources.landed import read_table
 from orderflow.streaming import ledger_streams as LST
 from orderflow.streaming import orders_stream as OS
 from orderflow.streaming import snapshots as SN
+from orderflow.streaming.buckets import BucketedTables
 
 TABLES = ["order_pages", "order_details", "seller_profiles", "synced_orders", "synced_order_items",
           "attempts", "issued_keys", "state_ledger", "token_grants", "token_ledger"]
@@ -96,3 +99,27 @@ def test_token_stream_restart_processes_nothing_twice(spark, split_dir):
     assert len(SN.epochs(spark, f"{root}/ledger")) == 1
     got = SN.latest(spark, f"{root}/ledger", schemas.TOKEN_LEDGER)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in jobs.token_ledger_sync(spark, split_dir).collect())
+
+
+def test_a_micro_batch_rewrites_only_the_buckets_it_touches(spark, sf001):
+    # Made-up orders; neighbouring ids share a bucket.
+    t = {n: read_table(spark, sf001, n) for n in TABLES}
+    staged, out = fresh_dir(spark, "few-buckets"), OS.new_output(spark)
+    for page in ([{"id": 5}, {"id": 6}], [{"id": 5, "status": "paid"}]):
+        page_rows(spark, page).withColumn("run_id", F.lit(len(page))).coalesce(1).write.mode("append").parquet(f"{staged}/order_pages.parquet")
+        OS.run(spark, SN.stream_table(spark, staged, "order_pages"), t["order_details"], t["seller_profiles"],
+               t["synced_orders"], t["synced_order_items"], out)
+    where = BucketedTables(spark, out.root).where
+    assert len({b for (name, b) in where if name == "orders"}) > 10
+    assert [e for (name, _), e in where.items() if name == "orders" and e != OS.STORED] == [1]
+    assert OS.current_orders(spark, out, t["synced_orders"]).count() == t["synced_orders"].count() + 2
+
+
+def test_lines_of_the_stream_equal_batch(spark, split_dir):
+    t = {n: read_table(spark, split_dir, n) for n in TABLES}
+    out = OS.new_output(spark)
+    stream = SN.stream_table(spark, split_dir, "order_pages", 1)
+    OS.run(spark, stream, t["order_details"], t["seller_profiles"], t["synced_orders"], t["synced_order_items"], out, buckets=5)
+    lines = OS.current_items(spark, out, t["synced_order_items"])
+    batch = jobs.orders_sync_items(spark, split_dir)
+    assert Counter(lines.drop("synced_at").collect()) == Counter(batch.drop("synced_at").collect())
