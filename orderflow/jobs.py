@@ -260,15 +260,17 @@ def orders_sync(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF)
 
 
 def orders_sync_items(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """Run the order sync; returns the next order lines table."""
-    out = _run_sync(spark, data_dir, as_of)
-    return spark.read.schema(schemas.ORDER_ITEMS).parquet(out.order_items)
+    """Sync the order lines alone; returns their next table."""
+    t = _tables(spark, data_dir)
+    path = SYNC.sync_items(spark, t.order_pages, t.order_details, t.synced_order_items, as_of)
+    return spark.read.schema(schemas.ORDER_ITEMS).parquet(path)
 
 
 def orders_sync_sellers(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """Run the order sync; returns the next sellers table (narrow form)."""
-    out = _run_sync(spark, data_dir, as_of)
-    return spark.read.parquet(out.sellers)
+    """Sync the sellers alone; returns their next table (narrow form)."""
+    path = f"{fresh_dir(spark, 'sellers-sync')}/sellers"
+    S.sync_sellers(_tables(spark, data_dir).seller_profiles).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _run_sync(spark: SparkSession, data_dir: str, as_of: _dt.datetime) -> SYNC.SyncOutput:

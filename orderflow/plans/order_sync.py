@@ -144,7 +144,7 @@ class SyncOutput:
     triage: str
 
 
-def _together(*writes) -> None:
+def together(*writes) -> None:
     """Run independent write jobs concurrently; Spark schedules their tasks side by
     side, so small stages share the cluster instead of queueing."""
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
@@ -152,6 +152,19 @@ def _together(*writes) -> None:
             f.result()
 
 
+def sync_items(spark: SparkSession, order_pages: DataFrame, order_details: DataFrame, synced_items: DataFrame,
+               as_of: _dt.datetime = AS_OF) -> str:
+    """Write the next lines table and the rejected lines alone; returns the table's folder."""
+    root = fresh_dir(spark, "items-sync")
+    order_batch(order_pages, order_details, as_of).lines.write.parquet(f"{root}/_lines")
+    lines = spark.read.parquet(f"{root}/_lines")
+    together(
+        lambda: I.quarantined(lines).write.parquet(f"{root}/line_rejects"),
+        lambda: merge_lines(synced_items, collapse_lines(I.loadable(lines)), as_of).write.parquet(f"{root}/order_items"),
+    )
+    return f"{root}/order_items"
+
+
 def run_sync(
     spark: SparkSession,
     order_pages: DataFrame,
@@ -186,7 +199,7 @@ def run_sync(
 
     # The element itself is kept as raw_json text; its variant copy is not stored.
     typed_elements = O.typed(P.elements(order_pages), as_of).drop("e")
-    _together(
+    together(
         write(P.triage(order_pages, order_details), out.triage),
         write(typed_elements, typed_path),
         write(S.sync_sellers(seller_profiles), out.sellers),
@@ -203,13 +216,13 @@ def run_sync(
         ),
         lines=lines,
     )
-    _together(
+    together(
         write(batch.rejects, out.order_rejects),
         write(lines, lines_path),
         write(next_orders(synced_orders, batch, as_of), out.orders),
     )
     written_lines = spark.read.parquet(lines_path)
-    _together(
+    together(
         write(I.quarantined(written_lines), out.line_rejects),
         write(merge_lines(synced_items, collapse_lines(I.loadable(written_lines)), as_of), out.order_items),
     )

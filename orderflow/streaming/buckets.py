@@ -29,7 +29,7 @@ class BucketedTables:
     def read(self, name: str, like: DataFrame, buckets: Iterable[int] | None = None, written: int | None = None) -> DataFrame:
         """The columns of ``like`` of table ``name``, or of some of its ``buckets``, as they are or as epoch ``written`` left them."""
         wanted = None if buckets is None else set(buckets)
-        found = [(b, e) for (n, b), e in self.where.items() if n == name and (wanted is None or b in wanted)]
+        found = [(b, e) for (n, b), e in list(self.where.items()) if n == name and (wanted is None or b in wanted)]
         if written is not None:
             present = self._present(name, written)
             found = [(b, written) for b in (present if wanted is None else present & wanted)]

@@ -29,7 +29,7 @@ from orderflow.session import AS_OF, fresh_dir, prepare
 from orderflow.streaming import snapshots as SN
 from orderflow.streaming.buckets import BucketedTables
 
-BUCKETS = 64  # of orders; for billions of them take thousands
+BUCKETS = 32  # of orders; for billions of them take thousands
 PAGE_TYPES = [("run_id", "bigint"), ("slice", "int"), ("page_offset", "int")]
 STORED = -1  # the epoch that holds the stored tables from before the stream
 
@@ -61,8 +61,11 @@ def start(spark: SparkSession, out: StreamOutput, synced_orders: DataFrame, sync
         low, high = synced_orders.agg(F.percentile_approx("order_id", [0.05, 0.95])).first()[0] or (0, 0)
         layout = Layout(buckets, max(1, (high - low) // buckets))
         spark.createDataFrame([layout]).coalesce(1).write.mode("overwrite").parquet(path)
-        tables.write("orders", synced_orders.select(*ORDER_COLUMNS, layout.of_order()), STORED)
-        tables.write("order_items", synced_items.dropDuplicates(SYNC.ITEM_KEY).select(*ITEM_COLUMNS, layout.of_order()), STORED)
+        lines = synced_items.dropDuplicates(SYNC.ITEM_KEY)
+        SYNC.together(
+            lambda: tables.write("orders", synced_orders.select(*ORDER_COLUMNS, layout.of_order()), STORED),
+            lambda: tables.write("order_items", lines.select(*ITEM_COLUMNS, layout.of_order()), STORED),
+        )
         tables.commit(STORED)
     return Layout(**spark.read.parquet(path).first().asDict())
 
@@ -114,10 +117,11 @@ def run(spark: SparkSession, pages_stream: DataFrame, order_details: DataFrame,
     def handle(batch: DataFrame, epoch: int) -> None:
         now, tables = _now(), BucketedTables(spark, out.root, epoch)
         # A page without elements counts as well, since it may replace an earlier copy.
-        SN.write_epoch(O.typed(P.elements(batch, keep_empty=True), as_of).drop("e"), out.path("_landed"), epoch)
+        SYNC.together(
+            lambda: SN.write_epoch(O.typed(P.elements(batch, keep_empty=True), as_of).drop("e"), out.path("_landed"), epoch),
+            lambda: SN.write_epoch(S.sync_sellers(seller_profiles), out.path("sellers"), epoch),
+        )
         landed = spark.read.parquet(SN.epoch_path(out.path("_landed"), epoch)).select("*", page, layout.of_order())
-        rejected = landed.filter(F.col("pos").isNotNull() & F.col("reject_reason").isNotNull())
-        SN.write_epoch(rejected.select(*ARRIVAL, "seller_id", "reject_reason", "raw_json"), out.path("order_rejects"), epoch)
 
         runs = [r[0] for r in landed.select(layout.of_page()).distinct().collect()]
         pages = merged_pages(tables.read("_pages", none, runs), landed, epoch)
@@ -131,20 +135,27 @@ def run(spark: SparkSession, pages_stream: DataFrame, order_details: DataFrame,
         tables.write("_elements", current.select("*", layout.of_order()), epoch, touched)
         accepted = tables.read("_elements", elements, touched)
 
-        def replace(name: str, now_: DataFrame, like: DataFrame, keys: list[str]) -> None:
-            rows = unchanged_keep_their_time(now_, tables.read(name, like, touched), keys)
+        def replace(name: str, latest: DataFrame, like: DataFrame, keys: list[str]) -> None:
+            rows = unchanged_keep_their_time(latest, tables.read(name, like, touched), keys)
             tables.write(name, rows.select("*", layout.of_order()), epoch, touched)
 
-        stored = tables.read("orders", synced_orders, touched, STORED)
-        replace("orders", SYNC.merge_orders(stored, SYNC.collapse_orders(accepted), now), synced_orders, ["order_id"])
+        def write_orders() -> None:
+            stored = tables.read("orders", synced_orders, touched, STORED)
+            replace("orders", SYNC.merge_orders(stored, SYNC.collapse_orders(accepted), now), synced_orders, ["order_id"])
 
-        details = I.detail_latest(order_details.filter(layout.of_order().isin(touched)))
-        SN.write_epoch(I.order_lines(accepted, details), out.path("_lines"), epoch)
-        lines = spark.read.parquet(SN.epoch_path(out.path("_lines"), epoch))
-        SN.write_epoch(I.quarantined(lines.select("*", page).join(brought, "page", "left_semi")), out.path("line_rejects"), epoch)
-        stored = tables.read("order_items", synced_items, touched, STORED)
-        replace("order_items", SYNC.merge_lines(stored, SYNC.collapse_lines(I.loadable(lines)), now), synced_items, SYNC.ITEM_KEY)
-        SN.write_epoch(S.sync_sellers(seller_profiles), out.path("sellers"), epoch)
+        def write_lines() -> None:
+            details = I.detail_latest(order_details.filter(layout.of_order().isin(touched)))
+            SN.write_epoch(I.order_lines(accepted, details), out.path("_lines"), epoch)
+            lines = spark.read.parquet(SN.epoch_path(out.path("_lines"), epoch))
+            SN.write_epoch(I.quarantined(lines.select("*", page).join(brought, "page", "left_semi")), out.path("line_rejects"), epoch)
+            stored = tables.read("order_items", synced_items, touched, STORED)
+            replace("order_items", SYNC.merge_lines(stored, SYNC.collapse_lines(I.loadable(lines)), now), synced_items, SYNC.ITEM_KEY)
+
+        def write_rejects() -> None:
+            rejected = landed.filter(F.col("pos").isNotNull() & F.col("reject_reason").isNotNull())
+            SN.write_epoch(rejected.select(*ARRIVAL, "seller_id", "reject_reason", "raw_json"), out.path("order_rejects"), epoch)
+
+        SYNC.together(write_orders, write_lines, write_rejects)
         tables.commit(epoch)
 
     SN.run_available(pages_stream, handle, out.checkpoint)
