@@ -207,3 +207,8 @@ def test_refresh_merges_newer_details_once(spark, tmp_path):
     assert {r["order_id"] for r in spark.read.parquet(out.lookups).collect()} == {2, 3, 4, 7}
     again = aged_orders.refresh(spark, spark.read.parquet(out.orders), details, as_of, str(tmp_path / "second"))
     assert spark.read.parquet(again.aged).filter("refreshed").isEmpty()
+
+
+def test_tables_synced_alone_equal_the_whole_sync(spark, folder, synced):
+    assert Counter(jobs.orders_sync_items(spark, folder).collect()) == Counter(synced[1])
+    assert Counter(jobs.orders_sync_sellers(spark, folder).collect()) == Counter(synced[2])
