@@ -1,10 +1,13 @@
 """The order sync applied incrementally to newly landed search pages.
 
 The elements of the latest copy of every page, the pages and the next tables are kept in
-buckets of orders.  A micro-batch replaces the elements of the pages that it brings, or
-brings anew, and works out the next tables again in the buckets that these touch.  So
-neither the order in which pages land nor their split into micro-batches matters, and a
-micro-batch costs what it changes, not what has landed before.
+buckets of orders.  A micro-batch adds the elements of the pages that it brings, withdraws
+those of copies that lost to another, and works out the next tables again in the buckets
+that these touch.  So neither the order in which pages land nor their split into
+micro-batches matters, and a micro-batch costs what it changes, not what has landed before.
+
+Elements are written once, as they are parsed, to their buckets' folders.  Only a bucket
+with withdrawn elements, or one in many parts, is written again.
 
 Neighbouring order ids share a bucket.  Ids grow with time and the search returns recent
 orders, so a micro-batch touches few buckets of a long history.
@@ -14,6 +17,8 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +36,8 @@ from orderflow.streaming.buckets import BucketedTables
 
 BUCKETS = 32  # of orders; for billions of them take thousands
 PAGE_TYPES = [("run_id", "bigint"), ("slice", "int"), ("page_offset", "int")]
+PARTS = 16  # of a bucket's elements, after which they are put together
+NO_BUCKET = -1  # of rejected elements and empty pages
 STORED = -1  # the epoch that holds the stored tables from before the stream
 
 
@@ -63,34 +70,58 @@ def start(spark: SparkSession, out: StreamOutput, synced_orders: DataFrame, sync
         spark.createDataFrame([layout]).coalesce(1).write.mode("overwrite").parquet(path)
         lines = synced_items.dropDuplicates(SYNC.ITEM_KEY)
         SYNC.together(
-            lambda: tables.write("orders", synced_orders.select(*ORDER_COLUMNS, layout.of_order()), STORED),
+            lambda: tables.deal("orders", synced_orders.select(*ORDER_COLUMNS, layout.of_order()), STORED),
             lambda: tables.write("order_items", lines.select(*ITEM_COLUMNS, layout.of_order()), STORED),
         )
+        tables.add("orders", STORED)
         tables.commit(STORED)
     return Layout(**spark.read.parquet(path).first().asDict())
 
 
 def merged_pages(known: DataFrame, landed: DataFrame, epoch: int) -> DataFrame:
-    """The latest copy of every page, with the buckets of its orders and of those on the copy it replaced.
+    """The latest copy of every page, with the buckets of its orders and of those on the copy that it last won against.
 
-    ``copied`` is the epoch that brought the copy; of equally late copies the last one counts."""
+    ``landed`` is the epoch that last brought a copy and ``copied`` the one that brought the latest; of equally late copies the last one counts."""
     new = landed.groupBy("page").agg(
-        F.max("fetched_at").alias("new_fetched_at"), F.collect_set(F.when(F.col("reject_reason").isNull(), F.col("bucket"))).alias("new_buckets"))
+        F.max("fetched_at").alias("new_fetched_at"), F.collect_set(F.when(F.col("bucket") != NO_BUCKET, F.col("bucket"))).alias("new_buckets"),
+        F.lit(epoch).alias("new_landed"))
     both = known.join(new, "page", "full")
     wins = F.coalesce(F.col("new_fetched_at") >= F.col("fetched_at"), F.col("fetched_at").isNull())
     pick = lambda mine, other: F.when(F.col("wins"), mine).otherwise(F.col(other)).alias(other)
+    loser = F.when(F.col("wins"), F.coalesce("buckets", F.array().cast("array<int>"))).when(F.col("new_landed").isNotNull(), F.col("new_buckets"))
     return both.withColumn("wins", wins).select(
         "page", pick(F.col("new_fetched_at"), "fetched_at"), pick(F.lit(epoch), "copied"), pick(F.col("new_buckets"), "buckets"),
-        pick(F.coalesce("buckets", F.array().cast("array<int>")), "replaced"))
+        F.coalesce(loser, "replaced").alias("replaced"), F.coalesce("new_landed", "landed").alias("landed"))
+
+
+def _fingerprint(columns: list[str]) -> Column:
+    """A hash of a row's values; hashing skips nulls, so where they stand is hashed as well."""
+    values = [c for c in columns if c != "synced_at"]
+    return F.xxhash64(*values, *[F.col(c).isNull() for c in values])
+
+
+BEFORE = ["_before", "_before_at"]
+
 
+def with_earlier_times(batch: DataFrame, before: DataFrame, keys: list[str]) -> DataFrame:
+    """``batch`` with the fingerprint and the ``synced_at`` of each key's row in ``before``.
 
-def unchanged_keep_their_time(now: DataFrame, before: DataFrame, keys: list[str]) -> DataFrame:
-    """``now`` with the earlier ``synced_at`` on rows that are otherwise the same as ``before``."""
-    values = [c for c in now.columns if c != "synced_at"]
-    old = before.select(F.struct(*keys).alias("_key"), F.struct(*values).alias("_old"), F.col("synced_at").alias("_at"))
-    same = F.struct(*values).eqNullSafe(F.col("_old"))
-    return now.join(old, F.struct(*keys).eqNullSafe(F.col("_key")), "left").select(
-        *[F.when(same, F.col("_at")).otherwise(F.col(c)).alias(c) if c == "synced_at" else F.col(c) for c in now.columns])
+    Whole rows need not move for the comparison, and the batch stays partitioned for its merge."""
+    old = before.select(*[F.col(k).alias(f"_{k}") for k in keys], _fingerprint(before.columns).alias("_before"), F.col("synced_at").alias("_before_at"))
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) if k == "variation_id" else F.col(k) == F.col(f"_{k}") for k in keys])
+    return batch.join(old, same_key, "left").select(*batch.columns, *BEFORE)
+
+
+def unchanged_keep_their_time(merged: DataFrame) -> DataFrame:
+    """``merged`` with the earlier ``synced_at`` on rows that are otherwise the same as before."""
+    columns = [c for c in merged.columns if c not in BEFORE]
+    at = F.when(_fingerprint(columns) == F.col("_before"), F.col("_before_at")).otherwise(F.col("synced_at")).alias("synced_at")
+    return merged.select(*[at if c == "synced_at" else c for c in columns])
+
+
+def elements_in(tables: BucketedTables, like: DataFrame, buckets: set[int]) -> DataFrame:
+    """The accepted elements in ``buckets``: those put together and those landed since."""
+    return tables.read("_elements", like, buckets).unionByName(tables.read("_landed", like, buckets))
 
 
 @dataclass
@@ -112,44 +143,53 @@ def run(spark: SparkSession, pages_stream: DataFrame, order_details: DataFrame,
     layout = start(spark, out, synced_orders, synced_items, buckets)
     page = F.struct(*P.PAGE_KEY).alias("page")
     none = spark.createDataFrame([], f"page struct<{', '.join(f'{c}: {t}' for c, t in PAGE_TYPES)}>, fetched_at timestamp_ntz, "
-                                     "copied int, buckets array<int>, replaced array<int>")
+                                     "copied int, buckets array<int>, replaced array<int>, landed int")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         now, tables = _now(), BucketedTables(spark, out.root, epoch)
         # A page without elements counts as well, since it may replace an earlier copy.
+        bucket = F.when(F.col("reject_reason").isNull(), layout.of_order()).otherwise(NO_BUCKET).alias("bucket")
+        typed = O.typed(P.elements(batch, keep_empty=True), as_of).drop("e").select("*", page, bucket)
         SYNC.together(
-            lambda: SN.write_epoch(O.typed(P.elements(batch, keep_empty=True), as_of).drop("e"), out.path("_landed"), epoch),
+            lambda: tables.deal("_landed", typed, epoch),
             lambda: SN.write_epoch(S.sync_sellers(seller_profiles), out.path("sellers"), epoch),
         )
-        landed = spark.read.parquet(SN.epoch_path(out.path("_landed"), epoch)).select("*", page, layout.of_order())
+        landed = spark.read.schema(typed.schema).parquet(SN.epoch_path(out.path("_landed"), epoch))
 
         runs = [r[0] for r in landed.select(layout.of_page()).distinct().collect()]
         pages = merged_pages(tables.read("_pages", none, runs), landed, epoch)
         tables.write("_pages", pages.select("*", layout.of_page()), epoch, runs)
-        brought = tables.read("_pages", none, runs).filter(F.col("copied") == epoch)
-        touched = [r[0] for r in brought.select(F.explode(F.array_union("buckets", "replaced"))).distinct().collect()]
-
-        elements = O.accepted(landed).drop("bucket")
-        kept = tables.read("_elements", elements, touched).join(brought, "page", "left_anti")
-        current = kept.unionByName(elements.join(brought, "page", "left_semi"))
-        tables.write("_elements", current.select("*", layout.of_order()), epoch, touched)
-        accepted = tables.read("_elements", elements, touched)
-
-        def replace(name: str, latest: DataFrame, like: DataFrame, keys: list[str]) -> None:
-            rows = unchanged_keep_their_time(latest, tables.read(name, like, touched), keys)
-            tables.write(name, rows.select("*", layout.of_order()), epoch, touched)
+        brought = tables.read("_pages", none, runs).filter(F.col("landed") == epoch)
+        latest = brought.filter(F.col("copied") == epoch)
+        withdrawn = {r[0] for r in brought.select(F.explode("replaced")).distinct().collect()}
+        touched = withdrawn | {r[0] for r in latest.select(F.explode("buckets")).distinct().collect()}
+
+        like = landed.drop("bucket")
+        rewritten = withdrawn | {b for b in touched if len(tables.parts.get(("_landed", b), [])) >= PARTS}
+        if rewritten:
+            kept = elements_in(tables, like, rewritten).join(latest, "page", "left_anti")
+            new = landed.filter(F.col("bucket").isin(rewritten)).drop("bucket").join(latest, "page", "left_semi")
+            tables.write("_elements", kept.unionByName(new).select("*", layout.of_order()), epoch, rewritten)
+            tables.forget("_landed", rewritten)
+        tables.add("_landed", epoch, touched - rewritten)
+        accepted = elements_in(tables, like, touched)
+
+        def replace(name: str, merged: DataFrame) -> None:
+            tables.write(name, unchanged_keep_their_time(merged).select("*", layout.of_order()), epoch, touched)
 
         def write_orders() -> None:
-            stored = tables.read("orders", synced_orders, touched, STORED)
-            replace("orders", SYNC.merge_orders(stored, SYNC.collapse_orders(accepted), now), synced_orders, ["order_id"])
+            stored, before = tables.read("orders", synced_orders, touched, STORED), tables.read("orders", synced_orders, touched)
+            new = with_earlier_times(SYNC.collapse_orders(accepted), before, ["order_id"])
+            replace("orders", SYNC.merge_orders(stored, new, now, carry=BEFORE))
 
         def write_lines() -> None:
             details = I.detail_latest(order_details.filter(layout.of_order().isin(touched)))
             SN.write_epoch(I.order_lines(accepted, details), out.path("_lines"), epoch)
             lines = spark.read.parquet(SN.epoch_path(out.path("_lines"), epoch))
-            SN.write_epoch(I.quarantined(lines.select("*", page).join(brought, "page", "left_semi")), out.path("line_rejects"), epoch)
-            stored = tables.read("order_items", synced_items, touched, STORED)
-            replace("order_items", SYNC.merge_lines(stored, SYNC.collapse_lines(I.loadable(lines)), now), synced_items, SYNC.ITEM_KEY)
+            SN.write_epoch(I.quarantined(lines.select("*", page).join(latest, "page", "left_semi")), out.path("line_rejects"), epoch)
+            stored, before = tables.read("order_items", synced_items, touched, STORED), tables.read("order_items", synced_items, touched)
+            new = with_earlier_times(SYNC.collapse_lines(I.loadable(lines)), before, SYNC.ITEM_KEY)
+            replace("order_items", SYNC.merge_distinct_lines(stored, new, now, carry=BEFORE))
 
         def write_rejects() -> None:
             rejected = landed.filter(F.col("pos").isNotNull() & F.col("reject_reason").isNotNull())

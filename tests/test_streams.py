@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch jobs, across micro-batch splits and restarts."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -7,7 +8,8 @@ from tests_support import page_rows
 from pyspark.sql import functions as F
 
 from orderflow import jobs, schemas
-from orderflow.session import fresh_dir, prepare
+from orderflow.plans import order_sync as SYNC
+from orderflow.session import AS_OF, fresh_dir, prepare
 from orderflow.sources.landed import read_table
 from orderflow.streaming import ledger_streams as LST
 from orderflow.streaming import orders_stream as OS
@@ -123,3 +125,63 @@ def test_lines_of_the_stream_equal_batch(spark, split_dir):
     lines = OS.current_items(spark, out, t["synced_order_items"])
     batch = jobs.orders_sync_items(spark, split_dir)
     assert Counter(lines.drop("synced_at").collect()) == Counter(batch.drop("synced_at").collect())
+
+
+@pytest.fixture
+def land(spark, sf001):
+    """Lands made-up pages one after the other and runs the stream after each."""
+    t = {n: read_table(spark, sf001, n) for n in TABLES}
+    staged, out = fresh_dir(spark, "landed-in-turn"), OS.new_output(spark)
+
+    def run(*pages):
+        for page in pages:
+            page.coalesce(1).write.mode("append").parquet(f"{staged}/order_pages.parquet")
+            OS.run(spark, SN.stream_table(spark, staged, "order_pages"), t["order_details"], t["seller_profiles"],
+                   t["synced_orders"], t["synced_order_items"], out)
+        return out, OS.current_orders(spark, out, t["synced_orders"]).where("order_id < 0").orderBy("order_id").collect()
+
+    return run
+
+
+def of_run(pages, run_id):
+    return pages.withColumn("run_id", F.lit(run_id).cast("bigint"))
+
+
+def test_elements_are_written_once_unless_withdrawn(spark, land):
+    first, second = (of_run(page_rows(spark, [{"id": -1, "status": s}]), run) for run, s in enumerate(("new", "paid")))
+    out, rows = land(first, second)
+    parts = BucketedTables(spark, out.root).parts
+    assert [e for (name, _), e in parts.items() if name == "_landed"] == [[0, 1]]
+    assert not [name for name, _ in parts if name == "_elements"]
+    assert [r["status"] for r in rows] == ["paid"]
+
+
+def test_many_parts_of_a_bucket_are_put_together(spark, land, monkeypatch):
+    monkeypatch.setattr(OS, "PARTS", 1)
+    out, rows = land(*[of_run(page_rows(spark, [{"id": -1, "status": str(run)}, {"id": -2 - run}]), run) for run in range(3)])
+    parts = BucketedTables(spark, out.root).parts
+    assert max(len(e) for e in parts.values()) == 1
+    assert [(r["order_id"], r["status"]) for r in rows] == [(-4, None), (-3, None), (-2, None), (-1, "2")]
+
+
+def test_only_changed_orders_get_a_new_time(spark, land, monkeypatch):
+    times = iter([dt.datetime(2026, 3, day) for day in (1, 2, 3)])
+    monkeypatch.setattr(OS, "_now", lambda: next(times))
+    same = {"id": -1, "status": "paid", "date_created": "2026-02-01T00:00:00Z"}
+    failed = page_rows(spark, "", status=500)
+    _, rows = land(of_run(page_rows(spark, [same, {"id": -2, "status": "new"}]), 1), failed,
+                   of_run(page_rows(spark, [same, {"id": -2, "status": "paid"}]), 2))
+    assert [(r["order_id"], r["synced_at"].day) for r in rows] == [(-2, 3), (-1, 1)]
+
+
+def test_the_merge_of_orders_moves_each_side_once(spark, sf001):
+    stored = read_table(spark, sf001, "synced_orders")
+    batch = SYNC.collapse_orders(stored.select("*", *[F.lit(0).alias(c) for c in schemas.ARRIVAL]))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = SYNC.merge_orders(stored, OS.with_earlier_times(batch, stored, ["order_id"]), AS_OF, carry=OS.BEFORE)
+        plan = OS.unchanged_keep_their_time(merged)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 3  # the batch, its earlier times and the stored orders
